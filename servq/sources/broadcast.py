@@ -1,0 +1,18 @@
+"""Size-checked broadcast of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
+
+    The check is one count over the dimension (cheap: it is meant for the
+    fixed carrier and category tables).  Above the bound the frame is returned
+    unhinted and the optimizer picks a shuffle join, so a dimension that grows
+    never blows up executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
