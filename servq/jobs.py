@@ -258,3 +258,61 @@ def document_search_job(spark, root):
 
 def table_usage_index_job(spark, root):
     return search.table_usage_index(_tables(spark, root)["job_script"], DEFAULT_USAGE_TABLES)
+
+
+# ---------------------------------------------------------------- stored reports
+
+
+def daily_service_report_job(spark, root):
+    """Daily job for the default run date, storing into a new folder under the checkpoint folder."""
+    from .plans import daily
+    from .sinks.workspace import run_folder
+
+    t = _tables(spark, root)
+    store = daily.ReportStore(run_folder(spark, "daily_service_report"))
+    return daily.daily_service_report(t, _run_date(t), store)
+
+
+def report_backfill_job(spark, root):
+    """Backfill of every run date the order export covers (the day after each export day)."""
+    from .plans import daily
+    from .sinks.workspace import run_folder
+
+    t = _tables(spark, root)
+    lo, hi = history_span(t)
+    one = _dt.timedelta(days=1)
+    store = daily.ReportStore(run_folder(spark, "report_backfill"))
+    return daily.report_backfill(t, lo + one, hi + one, store)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _run_stream(spark, start, result, name: str, root: str):
+    from .sinks.workspace import run_folder
+
+    out = run_folder(spark, name)
+    query = start(spark, root, out, available_now=True)
+    query.awaitTermination()
+    return result(spark, out)
+
+
+def first_scan_stream_job(spark, root):
+    """Stream the scan feed once through (all files available now) and return the first scans."""
+    from .streaming import live
+
+    return _run_stream(spark, live.start_first_scan_stream, live.first_scan_result, "first_scan_stream", root)
+
+
+def review_stream_daily_counts_job(spark, root):
+    from .streaming import live
+
+    return _run_stream(spark, live.start_review_count_stream, live.review_count_result,
+                       "review_stream_daily_counts", root)
+
+
+def refund_stream_daily_grid_job(spark, root):
+    from .streaming import live
+
+    return _run_stream(spark, live.start_refund_grid_stream, live.refund_grid_result,
+                       "refund_stream_daily_grid", root)

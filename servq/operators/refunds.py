@@ -185,68 +185,65 @@ def _order_window(o_dt, pay_day):
     )
 
 
-def _recent_items(tables: Tables, first, last, key: str) -> DataFrame:
-    """Item rows exported on ``first-99..last`` summed per (``key``, export day)."""
+def _recent_items(tables: Tables, first, last) -> DataFrame:
+    """Item rows exported on ``first-99..last`` summed per (line, order, export day).
+
+    A line id belongs to one order, so this one aggregate serves both the
+    join by line (refunded quantity) and by order (items sold)."""
     items = tables["order_item"].where(day_between("dt", days_before(first, config.ORDER_WINDOW_DAYS - 1), last))
-    return items.groupBy(key, F.col("dt").alias("i_dt")).agg(F.sum("amount").alias("i_qty"))
+    return items.groupBy("mid", "order_id", F.col("dt").alias("i_dt")).agg(F.sum("amount").alias("i_qty"))
 
 
 def ninety_day_basis(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
     """``90d`` grid cells and the ``PAID`` denominators for every stat day in ``first..last``.
 
-    Returns ``stat_date, basis, bucket, qty, money`` with every (day, bucket)
-    present; NULL where nothing is summed.
+    Every contribution (refund x paid order row for money, x item rows for
+    quantity; paid order rows for sales, x item rows for items sold) carries
+    the window of stat days it counts towards; all are folded in one
+    aggregation of day deltas.  Returns ``stat_date, basis, bucket, qty,
+    money`` with every (day, bucket) present; NULL where nothing is summed.
     """
     spark = tables.spark
     paid = _paid_orders(tables, first, last, tz)
+    items = _recent_items(tables, first, last)
     refund = tables["refund"].where(
         day_between("dt", days_before(first, config.REFUND_WINDOW_DAYS - 1), last)
         & (F.col("refund_status") == config.REFUND_SUCCESS_STATUS)
     )
     rows = classify_refunds(refund, tables["refund_exemption"]).where(F.col("bucket_90day").isNotNull())
     rows = rows.select(
-        "order_id", "mid", "weight", "bucket_90day", F.col("dt").alias("r_dt"),
-        settled_amount().alias("settled"),
+        "order_id", "mid", "weight", "bucket_90day", F.col("dt").alias("r_dt"), settled_amount().alias("settled"),
     ).join(paid.select("order_id", "o_dt", "pay_day", "n_paid"), "order_id", "inner")
     o_lo, o_hi = _order_window(F.col("o_dt"), F.col("pay_day"))
     r_lo = F.greatest(o_lo, F.col("r_dt"))
     r_hi = F.least(o_hi, F.date_add(F.col("r_dt"), config.REFUND_WINDOW_DAYS - 1))
+    i_lo, i_hi = F.col("i_dt"), F.date_add(F.col("i_dt"), config.ORDER_WINDOW_DAYS - 1)
     mult = F.col("weight") * F.col("n_paid")
+    none_qty = F.lit(None).cast("long")
+    none_money = F.lit(None).cast("decimal(38,2)")
+
+    def contrib(df, lo, hi, bucket, qty, money):
+        c_lo, c_hi = clip_window(lo, hi, first, last)
+        return df.select(
+            c_lo.alias("lo"), c_hi.alias("hi"), bucket,
+            qty.cast("long").alias("qty"), money.cast("decimal(38,2)").alias("money"),
+        )
 
-    money_lo, money_hi = clip_window(r_lo, r_hi, first, last)
-    money = interval_deltas(
-        rows.select("*", _bucket_rows("bucket_90day")),
-        money_lo, money_hi, ["bucket"], {"money": mult * F.col("settled")},
-    )
-
-    with_items = rows.join(_recent_items(tables, first, last, "mid"), "mid", "inner")
-    q_lo, q_hi = clip_window(
-        F.greatest(r_lo, F.col("i_dt")),
-        F.least(r_hi, F.date_add(F.col("i_dt"), config.ORDER_WINDOW_DAYS - 1)),
-        first, last,
-    )
-    qty = interval_deltas(
-        with_items.select("*", _bucket_rows("bucket_90day")),
-        q_lo, q_hi, ["bucket"], {"qty": mult * F.col("i_qty")},
-    )
-
-    # Denominators: items sold and sales of the paid orders.
-    s_lo, s_hi = clip_window(o_lo, o_hi, first, last)
-    sales = interval_deltas(paid.withColumn("bucket", F.lit("PAID")), s_lo, s_hi, ["bucket"], {"money": F.col("sales")})
-    sold_rows = paid.join(_recent_items(tables, first, last, "order_id"), "order_id", "inner")
-    sold_lo, sold_hi = clip_window(
-        F.greatest(o_lo, F.col("i_dt")),
-        F.least(o_hi, F.date_add(F.col("i_dt"), config.ORDER_WINDOW_DAYS - 1)),
-        first, last,
+    refund_money = contrib(rows, r_lo, r_hi, _bucket_rows("bucket_90day"), none_qty, mult * F.col("settled"))
+    with_items = rows.join(items.drop("order_id"), "mid", "inner")
+    refund_qty = contrib(
+        with_items, F.greatest(r_lo, i_lo), F.least(r_hi, i_hi), _bucket_rows("bucket_90day"),
+        mult * F.col("i_qty"), none_money,
     )
-    sold = interval_deltas(
-        sold_rows.withColumn("bucket", F.lit("PAID")), sold_lo, sold_hi, ["bucket"],
-        {"qty": F.col("n_paid") * F.col("i_qty")},
+    sales = contrib(paid, o_lo, o_hi, F.lit("PAID").alias("bucket"), none_qty, F.col("sales"))
+    sold_rows = paid.join(items.drop("mid"), "order_id", "inner")
+    sold = contrib(
+        sold_rows, F.greatest(o_lo, i_lo), F.least(o_hi, i_hi), F.lit("PAID").alias("bucket"),
+        F.col("n_paid") * F.col("i_qty"), none_money,
     )
-
-    deltas = (
-        qty.unionByName(sold)
-        .join(money.unionByName(sales), ["stat_date", "bucket"], "full")
+    contributions = refund_money.unionByName(refund_qty).unionByName(sales).unionByName(sold)
+    deltas = interval_deltas(
+        contributions, F.col("lo"), F.col("hi"), ["bucket"], {"qty": F.col("qty"), "money": F.col("money")}
     )
     spine = day_spine(spark, first, last).select(
         "stat_date", F.explode(F.array(*[F.lit(b) for b in BUCKETS + ("PAID",)])).alias("bucket")

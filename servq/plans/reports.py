@@ -8,6 +8,7 @@ per column collapses them into one row.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -75,25 +76,11 @@ def review_report(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> Data
     return _stamp(side_by_side([counts, cat_row, dsr_row]), "review", s, tz)
 
 
-def refund_report_from_grid(grid: DataFrame) -> DataFrame:
-    """The 32 refund values from a one-day refund grid, as one wide row."""
-    cols = []
-    for basis in refunds.BASES:
-        for measure in ("qty", "money"):
-            for bucket in config.REFUND_BUCKETS:
-                name = config.refund_metric_id(basis, measure, bucket)
-                hit = (F.col("basis") == basis) & (F.col("bucket") == bucket.upper())
-                cols.append(F.max(F.when(hit, F.col(measure))).alias(name))
-    paid = (F.col("basis") == "90d") & (F.col("bucket") == "PAID")
-    cols.append(F.max(F.when(paid, F.col("qty"))).alias("mount_all_order_90day"))
-    cols.append(F.max(F.when(paid, F.col("money"))).alias("money_all_order_90day"))
-    return grid.agg(*cols)
-
-
 def refund_report(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     """The stored refund row of run date ``D``, dated ``D-1``."""
     s = dates.report_dates(run_date, tz).d1
-    return _stamp(refund_report_from_grid(refunds.refund_grid(tables, s, s, tz)), "refund", s, tz)
+    values = refund_values_by_day(refunds.refund_grid(tables, s, s, tz)).drop("stat_date")
+    return _stamp(values, "refund", s, tz)
 
 
 def delivery_report(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
@@ -103,15 +90,38 @@ def delivery_report(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> Da
     return _stamp(metrics, "delivery", s, tz)
 
 
+def delivery_reports_by_run(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Stored delivery rows of every run date ``first..last`` (stat days ``first-4..last-4``)."""
+    lag = _dt.timedelta(days=config.DELIVERY_DAY_LAG)
+    lo, hi = dates.as_date(first) - lag, dates.as_date(last) - lag
+    metrics = delivery.delivery_day_metrics(tables, lo, hi, tz)
+    schema = REPORT_SCHEMAS["delivery"]
+    stamped = metrics.select(dates.local_day_to_midnight_epoch(F.col("stat_date"), tz).alias("id"), "*")
+    return stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 # ---------------------------------------------------------------- long form
 
 
-def _long(df: DataFrame, metric: str | None, grp, fields: list[tuple[str, str]]) -> DataFrame:
-    """Rows (metric, grp, field, value) from columns of ``df``; ``fields`` maps column -> field name.
+def refund_values_by_day(grid: DataFrame) -> DataFrame:
+    """The 32 refund report values per stat day of a refund grid."""
+    cols = []
+    for basis in refunds.BASES:
+        for measure in ("qty", "money"):
+            for bucket in config.REFUND_BUCKETS:
+                hit = (F.col("basis") == basis) & (F.col("bucket") == bucket.upper())
+                cols.append(F.max(F.when(hit, F.col(measure))).alias(config.refund_metric_id(basis, measure, bucket)))
+    paid = (F.col("basis") == "90d") & (F.col("bucket") == "PAID")
+    cols.append(F.max(F.when(paid, F.col("qty"))).alias("mount_all_order_90day"))
+    cols.append(F.max(F.when(paid, F.col("money"))).alias("money_all_order_90day"))
+    return grid.groupBy("stat_date").agg(*cols)
+
+
+def _run_of(lag: int):
+    return F.date_add(F.col("stat_date"), lag).alias("run_date")
 
-    ``metric`` None takes the column name as the metric (ungrouped metrics).
-    ``grp`` is a literal or a Column.
-    """
+
+def _long_by_run(df: DataFrame, lag: int, metric, grp, fields) -> DataFrame:
     g = grp if isinstance(grp, F.Column) else F.lit(grp)
     items = [
         F.struct(
@@ -122,32 +132,40 @@ def _long(df: DataFrame, metric: str | None, grp, fields: list[tuple[str, str]])
         )
         for col, name in fields
     ]
-    return df.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+    return df.select(_run_of(lag), F.explode(F.array(*items)).alias("r")).select("run_date", "r.*")
 
 
-def metrics_to_long(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
-    """Every metric value of run date ``D`` as (metric, grp, field, value DOUBLE)."""
-    d = dates.report_dates(run_date, tz)
-    s = d.d1
-    counts = reviews.review_counts_by_day(tables, s, s)
-    parts = [_long(counts, None, "", [(f, "value") for f in config.REVIEW_COUNT_FIELDS])]
-    rr = refund_report_from_grid(refunds.refund_grid(tables, s, s, tz))
-    parts.append(_long(rr, None, "", [(f, "value") for f in config.REFUND_REPORT_FIELDS]))
-    cats = reviews.category_counts_by_day(tables, s, s)
+def metrics_long_by_run(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Every metric value of every run date ``first..last``: (run_date, metric, grp, field, value).
+
+    All run dates are computed together: review and refund metrics group by
+    their stat day ``D-1``, delivery metrics by the payment day ``D-4``.
+    """
+    lo, hi = dates.as_date(first), dates.as_date(last)
+    s1 = (lo - _dt.timedelta(days=config.REPORT_DAY_LAG), hi - _dt.timedelta(days=config.REPORT_DAY_LAG))
+    s4 = (lo - _dt.timedelta(days=config.DELIVERY_DAY_LAG), hi - _dt.timedelta(days=config.DELIVERY_DAY_LAG))
+    lag1, lag4 = config.REPORT_DAY_LAG, config.DELIVERY_DAY_LAG
+    counts = reviews.review_counts_by_day(tables, *s1)
+    parts = [_long_by_run(counts, lag1, None, "", [(f, "value") for f in config.REVIEW_COUNT_FIELDS])]
+    rv = refund_values_by_day(refunds.refund_grid(tables, *s1, tz))
+    parts.append(_long_by_run(rv, lag1, None, "", [(f, "value") for f in config.REFUND_REPORT_FIELDS]))
+    cats = reviews.category_counts_by_day(tables, *s1)
     for metric, col in (("leimu_comment", "cnt_all"), ("leimu_haoping_comment", "cnt_favourable")):
-        capped = reviews.cap_groups(cats, col)
-        parts.append(_long(capped, metric, F.col("catalog1"), [(col, "count")]))
+        parts.append(_long_by_run(reviews.cap_groups(cats, col), lag1, metric, F.col("catalog1"), [(col, "count")]))
     dsr_fields = [(x, x) for x in config.DSR_SCORES] + [("avg_dsr", "avg_dsr")]
-    site = reviews.dsr_site_by_day(tables, s, s)
-    parts.append(_long(site, "DSR", F.col("major"), dsr_fields))
-    majors = reviews.dsr_by_major_by_day(tables, s, s)
-    parts.append(_long(majors, "DSR", F.col("major"), dsr_fields))
-    dm = delivery.delivery_day_metrics(tables, d.d4, d.d4, tz)
-    parts.append(_long(dm, "send_before_refund", "", [(f, f) for f in config.SHIPPING_FIELDS]))
-    parts.append(_long(dm, "send_time", "", [(f, f) for f in config.DELAY_FIELDS]))
+    parts.append(_long_by_run(reviews.dsr_site_by_day(tables, *s1), lag1, "DSR", F.col("major"), dsr_fields))
+    parts.append(_long_by_run(reviews.dsr_by_major_by_day(tables, *s1), lag1, "DSR", F.col("major"), dsr_fields))
+    dm = delivery.delivery_day_metrics(tables, *s4, tz)
+    parts.append(_long_by_run(dm, lag4, "send_before_refund", "", [(f, f) for f in config.SHIPPING_FIELDS]))
+    parts.append(_long_by_run(dm, lag4, "send_time", "", [(f, f) for f in config.DELAY_FIELDS]))
     return reduce(DataFrame.unionByName, parts)
 
 
+def metrics_to_long(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Every metric value of run date ``D`` as (metric, grp, field, value DOUBLE)."""
+    return metrics_long_by_run(tables, run_date, run_date, tz).drop("run_date")
+
+
 def published_spec(spark) -> DataFrame:
     """The 90 published report values and their long-form keys (a fixed table)."""
     rows = [(k.report, k.field, k.metric, k.grp, k.key_field, k.position) for k in config.published_keys()]
