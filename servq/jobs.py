@@ -104,6 +104,11 @@ def refund_grid_by_day_job(spark, root):
     return refunds.refund_grid_by_day(t, *history_span(t))
 
 
+def refund_rate_90day_by_day_job(spark, root):
+    t = _tables(spark, root)
+    return refunds.refund_rate_90day_by_day(t, *history_span(t))
+
+
 def refund_report_job(spark, root):
     t = _tables(spark, root)
     return reports.refund_report(t, _run_date(t))

@@ -25,6 +25,7 @@ count towards and are folded with :mod:`servq.operators.windows`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -327,3 +328,34 @@ def _daily_only(tables: Tables, day, tz: str) -> DataFrame:
 def refund_grid_by_day(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
     """The refund grid for every stat day ``first..last``: 16 rows per day."""
     return refund_grid(tables, first, last, tz)
+
+
+def refund_rate_90day_by_day(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """90-day refund rates per stat day ``first..last`` and reason bucket.
+
+    ``qty_rate`` is refunded items over items sold and ``money_rate`` refunded
+    money over sales, both over the 90-day window of the day; a rate is NULL
+    where the refund sum is NULL or the denominator is NULL or 0.  The
+    denominator is taken from the day's ``PAID`` cell with a window over the
+    six cells of a day, so no join is needed.
+    """
+    grid = ninety_day_basis(tables, first, last, tz)
+    day = Window.partitionBy("stat_date")
+    paid = F.col("bucket") == "PAID"
+    sold = F.max(F.when(paid, F.col("qty"))).over(day)
+    sales = F.max(F.when(paid, F.col("money"))).over(day)
+    shaped = grid.select("stat_date", "bucket", "qty", "money", sold.alias("sold_qty"), sales.alias("sales"))
+    return shaped.where(~paid).select(
+        "stat_date",
+        "bucket",
+        F.col("qty").cast("long").alias("refund_qty"),
+        F.col("sold_qty").cast("long").alias("sold_qty"),
+        F.try_divide(F.col("qty").cast("double"), F.nullif(F.col("sold_qty"), F.lit(0)).cast("double")).alias(
+            "qty_rate"
+        ),
+        F.col("money").cast(MONEY_SUM).alias("refund_money"),
+        F.col("sales").cast(MONEY_SUM).alias("sales"),
+        F.try_divide(F.col("money").cast("double"), F.nullif(F.col("sales"), F.lit(0)).cast("double")).alias(
+            "money_rate"
+        ),
+    )
