@@ -18,11 +18,15 @@ from ..sources.tables import _path_exists, as_date
 
 log = logging.getLogger(__name__)
 
-_CSV = {"sep": "\t", "nullValue": "NULL", "header": "false"}
-_RAW_SCHEMA = (
-    "run_seq string, metric string, grp string, field string, value string, "
-    "_corrupt_record string, run_date string"
-)
+_CSV = {
+    "sep": "\t",
+    "nullValue": "NULL",
+    "header": "false",
+    # Groups such as a category name with a trailing blank must survive the round trip.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_LINE_SCHEMA = "run_seq string, metric string, grp string, field string, value string, _corrupt_record string"
 
 
 def with_run(long: DataFrame, run_date, run_seq: int) -> DataFrame:
@@ -43,12 +47,16 @@ def append_metric_log(rows: DataFrame, path: str) -> None:
 
 
 def _raw(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.schema(_RAW_SCHEMA).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", "_corrupt_record"
-    )
-    for k, v in _CSV.items():
-        reader = reader.option(k, v)
-    return reader.csv(path)
+    """Log lines split into their fields, ``_corrupt_record`` set on a wrong field count.
+
+    Lines are read as text and parsed with ``from_csv`` rather than by the CSV
+    source: the source skips the field-count check for columns a query does
+    not use, so a damaged line would count in one query and not in another.
+    """
+    options = dict(_CSV, mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record")
+    options.pop("header")
+    lines = spark.read.schema("value string, run_date string").text(path)
+    return lines.select(F.from_csv("value", _LINE_SCHEMA, options).alias("r"), "run_date").select("r.*", "run_date")
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
