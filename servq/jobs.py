@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from .operators import delivery, refunds, reviews, search
 from .plans import reports
+from .sources.files import read_text_tree, script_table
 from .sources.tables import Tables, as_date, default_run_date, export_day_span
 
 # Pattern and table list of the default search jobs.
@@ -257,6 +258,11 @@ def script_search_job(spark, root):
     return search.script_search(_tables(spark, root)["job_script"], DEFAULT_SCRIPT_PATTERN)
 
 
+def script_search_tree_job(spark, folder, pattern=DEFAULT_SCRIPT_PATTERN):
+    """Scripts kept as files under ``folder`` (any depth) with a line matching ``pattern``."""
+    return search.script_search(script_table(read_text_tree(spark, folder)), pattern)
+
+
 def document_search_job(spark, root):
     return search.document_search(_tables(spark, root)["documents"], DEFAULT_DOCUMENT_PATTERN)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def text_lines(text: Column) -> Column:
     """Array of the lines of ``text`` (see module docstring); empty for NULL or ''."""
-    body = F.regexp_replace(text, r"\r?\n$", "")
+    body = F.regexp_replace(text, r"\r?\n\z", "")
     return F.when(text.isNull() | (text == ""), F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r?\n", -1)
     )
