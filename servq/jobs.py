@@ -110,6 +110,22 @@ def refund_rate_90day_by_day_job(spark, root):
     return refunds.refund_rate_90day_by_day(t, *history_span(t))
 
 
+def refund_report_by_run_job(spark, root):
+    """Stored refund rows for the run dates whose stat day is in the history span."""
+    t = _tables(spark, root)
+    lo, hi = history_span(t)
+    lag = _dt.timedelta(days=1)
+    return reports.refund_reports_by_run(t, lo + lag, hi + lag)
+
+
+def delivery_report_by_run_job(spark, root):
+    """Stored delivery rows for the run dates whose cohort payment day is in the history span."""
+    t = _tables(spark, root)
+    lo, hi = history_span(t)
+    lag = _dt.timedelta(days=4)
+    return reports.delivery_reports_by_run(t, lo + lag, hi + lag)
+
+
 def refund_report_job(spark, root):
     t = _tables(spark, root)
     return reports.refund_report(t, _run_date(t))

@@ -100,6 +100,16 @@ def delivery_reports_by_run(tables: Tables, first, last, tz: str = config.DEFAUL
     return stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def refund_reports_by_run(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Stored refund rows of every run date ``first..last`` (stat days ``first-1..last-1``), one pass."""
+    lag = _dt.timedelta(days=config.REPORT_DAY_LAG)
+    lo, hi = dates.as_date(first) - lag, dates.as_date(last) - lag
+    values = refund_values_by_day(refunds.refund_grid(tables, lo, hi, tz))
+    schema = REPORT_SCHEMAS["refund"]
+    stamped = values.select(dates.local_day_to_midnight_epoch(F.col("stat_date"), tz).alias("id"), "*")
+    return stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 # ---------------------------------------------------------------- long form
 
 
