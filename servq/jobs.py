@@ -181,6 +181,11 @@ def dsr_by_major_by_day_job(spark, root):
     return reviews.dsr_trend_by_day(t, *history_span(t))
 
 
+def dsr_by_shop_by_day_job(spark, root):
+    t = _tables(spark, root)
+    return reviews.dsr_by_shop_by_day(t, *history_span(t))
+
+
 def category_review_counts_by_day_job(spark, root):
     t = _tables(spark, root)
     return reviews.category_review_counts_by_day(t, *history_span(t))
