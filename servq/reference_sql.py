@@ -1,6 +1,6 @@
 """DuckDB statements that state what a query returns, kept beside the Spark code as tests of it.
 
-Each ``<name>.sql`` under ``operators/sql`` or ``plans/sql`` computes the
+Each ``<name>.sql`` under ``operators/sql``, ``plans/sql`` or ``streaming/sql`` computes the
 result of the query of the same name over the exports registered as views
 under their table names, written from the metric definitions rather than
 from the Spark plans, so a fused Spark plan is checked against a plain one.
@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FOLDERS = (Path(__file__).parent / "operators" / "sql", Path(__file__).parent / "plans" / "sql")
+_FOLDERS = tuple(Path(__file__).parent / pkg / "sql" for pkg in ("operators", "plans", "streaming"))
 
 
 _INCLUDE = re.compile(r"@([a-z0-9_]+)@")
