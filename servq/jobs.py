@@ -235,6 +235,11 @@ def delivery_metrics_by_day_job(spark, root):
     return delivery.delivery_metrics_by_day(t, *history_span(t))
 
 
+def delivery_metrics_by_carrier_job(spark, root):
+    t = _tables(spark, root)
+    return delivery.delivery_metrics_by_carrier(t, *history_span(t))
+
+
 def delivery_report_job(spark, root):
     t = _tables(spark, root)
     return reports.delivery_report(t, _run_date(t))

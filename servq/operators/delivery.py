@@ -150,16 +150,8 @@ def _refund_gaps(tables: Tables, first, last) -> DataFrame:
     )
 
 
-def delivery_day_metrics(tables: Tables, first, last, tz: str = config.DEFAULT_TZ,
-                         deadline: int = config.SHIP_DEADLINE_SECONDS) -> DataFrame:
-    """Shipping compliance and delivery delay per payment day ``first..last``, in one pass.
-
-    A cohort row keeps the duty to ship unless the order has refund-only
-    requests exported on ``s..s+3`` and all were requested within the deadline
-    (a single later request keeps it).  Compliance counts distinct orders among
-    rows that keep the duty; the delays use every cohort row as it occurs.
-    Counts are 0 and means NULL on days without cohort rows.
-    """
+def _delivery_aggregates(tables: Tables, first, last, tz: str, deadline: int, keys: list[str]) -> DataFrame:
+    """Cohort rows of payment days ``first..last`` with their refund gaps, aggregated per ``keys``."""
     rows = delivery_cohort_rows(tables, first, last, tz)
     gaps = _refund_gaps(tables, first, last)
     rows = rows.join(gaps, ["order_id", "stat_date"], "left")
@@ -173,7 +165,7 @@ def delivery_day_metrics(tables: Tables, first, last, tz: str = config.DEFAULT_T
     send = elapsed_seconds("pay_time", "send_time")
     scan = elapsed_seconds("pay_time", "first_scan")
     oid = F.col("order_id")
-    agg = rows.groupBy("stat_date").agg(
+    return rows.groupBy(*keys).agg(
         F.count_distinct(F.when(kept, oid)).alias("all_orders"),
         F.count_distinct(F.when(send_ok, oid)).alias("send_intime_orders"),
         F.count_distinct(F.when(scan_ok, oid)).alias("express_intime_orders"),
@@ -186,6 +178,19 @@ def delivery_day_metrics(tables: Tables, first, last, tz: str = config.DEFAULT_T
             F.when(F.col("first_scan").isNotNull() & (F.col("first_scan") <= F.col("send_time")), oid)
         ).alias("bad_express_num"),
     )
+
+
+def delivery_day_metrics(tables: Tables, first, last, tz: str = config.DEFAULT_TZ,
+                         deadline: int = config.SHIP_DEADLINE_SECONDS) -> DataFrame:
+    """Shipping compliance and delivery delay per payment day ``first..last``, in one pass.
+
+    A cohort row keeps the duty to ship unless the order has refund-only
+    requests exported on ``s..s+3`` and all were requested within the deadline
+    (a single later request keeps it).  Compliance counts distinct orders among
+    rows that keep the duty; the delays use every cohort row as it occurs.
+    Counts are 0 and means NULL on days without cohort rows.
+    """
+    agg = _delivery_aggregates(tables, first, last, tz, deadline, ["stat_date"])
     spine = day_spine(tables.spark, first, last)
     out = spine.join(agg, "stat_date", "left")
     counts = {"all_orders", "send_intime_orders", "express_intime_orders", "non_express_num", "bad_express_num"}
@@ -198,6 +203,19 @@ def delivery_day_metrics(tables: Tables, first, last, tz: str = config.DEFAULT_T
     )
 
 
+def delivery_metrics_by_carrier(tables: Tables, first, last, tz: str = config.DEFAULT_TZ,
+                                deadline: int = config.SHIP_DEADLINE_SECONDS) -> DataFrame:
+    """The delivery metrics per payment day and carrier name (as rewritten from the seller's text).
+
+    The same rules as :func:`delivery_day_metrics`, grouped by
+    ``carrier_name`` as well, for telling slow carriers from slow sellers.
+    Only (day, carrier) groups with cohort rows appear; orders without a
+    carrier name form the NULL group.
+    """
+    agg = _delivery_aggregates(tables, first, last, tz, deadline, ["stat_date", "carrier_name"])
+    return agg.select("stat_date", "carrier_name", *config.DELIVERY_REPORT_FIELDS)
+
+
 def delivery_metrics_by_day(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
     return delivery_day_metrics(tables, first, last, tz)
 
