@@ -3,7 +3,7 @@
 Everything that fixes a number in the reports lives here: reason-code sets,
 status codes, the shipping deadline, the line-of-business labels, the carrier
 name rewrite rules and the published report layouts.  Values are stated as
-the upstream warehouse defines them; changing one changes the dashboard.
+the warehouse defines them; changing one changes the dashboard.
 """
 
 from __future__ import annotations

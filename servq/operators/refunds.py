@@ -9,7 +9,8 @@ Bases (for a stat day ``s``, the day before run date ``D = s + 1``):
 * ``90d``      — paid-out refund rows exported on ``s-89..s`` whose order has
   a row exported on ``s-99..s`` and paid on ``s-89..s``; items must be
   exported on ``s-99..s``.  The with-reason buckets test the raw reason code
-  here, not the folded one (an upstream quirk kept so numbers stay comparable).
+  here, not the folded one (the published 90-day definition, kept so numbers stay
+  comparable with earlier dashboards).
 
 Quantities join the refunded order line(s) by ``mid``; money never goes
 through the item join, so a refund without a line still counts its money.
