@@ -4,7 +4,6 @@ import datetime as _dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from servq.plans import reports
 from servq.schemas import METRIC_LOG_SCHEMA, REPORT_SCHEMAS
@@ -144,4 +143,3 @@ def test_unknown_and_defaults_of_published_layout(spark):
     assert len(wide) == 90
     assert wide[("review", "goods_all_comment")] == 4.0
     assert wide[("review", "order_all_comment")] == 0.0
-    assert F is not None
