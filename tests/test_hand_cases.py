@@ -65,6 +65,28 @@ def test_ninety_day_grid(refund_case):
     assert _row(refunds.paid_orders_90day(refund_case, RUN_DATE)) == dict(qty_sold=63, sales=Decimal("2000.00"))
 
 
+def test_ninety_day_rates(refund_case):
+    s = day("2015-01-27")
+    rows = {r.bucket: r for r in refunds.refund_rate_90day_by_day(refund_case, s, s).collect()}
+    assert set(rows) == {"ALL", "SHIP", "DESC", "QUAL", "NONE"}
+    assert rows["QUAL"].refund_qty == 4 and rows["QUAL"].sold_qty == 63
+    assert rows["QUAL"].qty_rate == 4 / 63
+    assert rows["NONE"].money_rate == 400 / 2000
+    assert rows["DESC"].qty_rate is None and rows["DESC"].money_rate is None
+    assert rows["QUAL"].money_rate is None
+
+
+def test_rates_without_sales_are_null(spark):
+    # A paid-out refund whose order has no row in the export: nothing sold, so no rate.
+    finish = T0 - DAY + 12 * HOUR
+    tables = make_tables(spark, refund=[dict(
+        rid=1, order_id=5, mid=1, select_reason_id=1, refund_status=41, refund_type=2, apply_time=finish - HOUR,
+        finish_time=finish, refund_price_apply=money(10), refund_price_deal=money(0), dt=day("2015-01-27"))])
+    rows = refunds.refund_rate_90day_by_day(tables, day("2015-01-27"), day("2015-01-27")).collect()
+    assert len(rows) == 5
+    assert all(r.qty_rate is None and r.money_rate is None and r.sold_qty is None for r in rows)
+
+
 def test_refund_report_row(refund_case):
     row = _row(reports.refund_report(refund_case, RUN_DATE))
     assert row["id"] == 1422288000 and row["stat_date"] == day("2015-01-27")
