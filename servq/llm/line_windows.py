@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from servq.llm.expressions import let
+
 WINDOW_LINES = 3
 
 
@@ -47,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.drop("n_lines", "n_removed").withColumn("_text_hash", F.xxhash64("text"))
     windows = rows.select(
-        "doc_id", "_text_hash", F.explode(_windows(F.split("text", "\n", -1))).alias("w")
+        "doc_id", "_text_hash", F.explode(let(F.split("text", "\n", -1), _windows)).alias("w")
     ).select("w.hash", "w.check", F.struct("doc_id", "_text_hash", "w.line").alias("at"))
     repeated = windows.groupBy("hash", "check").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     later = (
@@ -57,7 +59,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("at.line")).alias("_starts"))
     )
     lines = F.split("text", "\n", -1)
-    kept = _kept_lines(lines, F.col("_starts"))
+    kept = let(F.struct(lines.alias("lines"), "_starts"), lambda both: _kept_lines(both["lines"], both["_starts"]))
     return (
         rows.join(later, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
         .withColumn("_kept", F.when(F.col("_starts").isNotNull(), kept))

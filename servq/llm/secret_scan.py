@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from servq.llm.expressions import let
 from servq.llm.tables import saved
 
 #: Kinds in the order in which spans of equal start are listed.
@@ -40,31 +41,30 @@ LENGTH_BANDS = (32, 64, 128)
 _P_STEPS = 50  # p-values are counted in steps of a tenth of a decade
 
 
-def _let(value: Column, use) -> Column:
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _spans(kind: str, keep=None) -> Column:
     """(start, rank, end, token) of every match, leftmost first; ``keep(i)`` may drop the i-th.
 
     The text between matches (``_<kind>_gaps``) and the matches themselves
     (``_<kind>_hits``) take turns, so their lengths add up to the positions.
     """
-    hits, gaps = F.col(f"_{kind}_hits"), F.col(f"_{kind}_gaps")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,token:string>>")
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
-    def step(state: Column, i: Column) -> Column:
-        begin = state["at"] + F.length(F.get(gaps, i))
-        end = begin + F.length(F.get(hits, i))
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.get(hits, i).alias("token")
-        )
-        grown = F.concat(state["spans"], F.array(span))
-        return F.struct(end.alias("at"), (grown if keep is None else F.when(keep(i), grown).otherwise(state["spans"])).alias("spans"))
+    def placed(both: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            hit = F.get(both["hits"], i)
+            begin = state["at"] + F.length(F.get(both["gaps"], i))
+            end = begin + F.length(hit)
+            span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), hit.alias("token"))
+            grown = F.concat(state["spans"], F.array(span))
+            return F.struct(
+                end.alias("at"), (grown if keep is None else F.when(keep(i), grown).otherwise(state["spans"])).alias("spans")
+            )
 
-    found = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda s: s["spans"])
-    return F.when(F.size(hits) > 0, found).otherwise(none)
+        return F.aggregate(F.sequence(F.lit(0), F.size(both["hits"]) - 1), start, step, lambda s: s["spans"])
+
+    hits, gaps = F.col(f"_{kind}_hits"), F.col(f"_{kind}_gaps")
+    return F.when(F.size(hits) > 0, let(F.struct(hits.alias("hits"), gaps.alias("gaps")), placed)).otherwise(none)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -105,7 +105,7 @@ def randomness_p(token: Column, alphabet: str, kinds_at: tuple[int, ...]) -> Col
         order = F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2)) + serial * serial + runs * runs
         return _upper_tail(_chi_squared_z(order, 3))
 
-    return _let(symbols, battery)
+    return let(symbols, battery)
 
 
 def _tested(spans: Column) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from servq.llm.expressions import let
+
 SHINGLE_WORDS = 5
 #: One hash in 2 ** FRACTION_BITS is kept.
 FRACTION_BITS = 3
@@ -41,12 +43,7 @@ def fingerprint(text: Column) -> Column:
             F.array(F.array_min(hashes))
         )
 
-    return _let(_let(words, of_words), below)
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return let(let(words, of_words), below)
 
 
 def containment(part: Column, whole: Column) -> Column:
