@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from servq.llm.tables import hand_over_in_small_batches
 from servq.llm.text_hashing import texts_as_bytes
 
 UNKNOWN = "und"
@@ -43,11 +44,11 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each text takes in each language."""
         data, offsets = texts_as_bytes(texts)
-        n = len(self.symbol_counts)
+        n = self.bits.shape[1]
         out = np.zeros((len(offsets) - 1, len(self.languages)))
         # Texts are laid out with three start symbols before each, then coded in one go.
         lengths = np.diff(offsets)
-        spaced = np.full(len(data) + 3 * len(lengths), _START, np.int64)
+        spaced = np.full(len(data) + 3 * len(lengths), _START, np.int32)
         spaced[np.arange(len(data)) + np.repeat(3 * np.arange(1, len(lengths) + 1), lengths)] = self.symbol[data]
         if not len(data):
             return out
@@ -61,10 +62,6 @@ class LanguageModel:
         out[full] = np.add.reduceat(bits, begins[full], axis=0, dtype=np.float64)
         return out
 
-    @property
-    def symbol_counts(self) -> range:
-        return range(self.bits.shape[1])
-
 
 def _predicted(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Bits by context and symbol from the counts there and the bits of the next shorter context.
@@ -134,6 +131,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     as is every text if no language was learned.  Equal code lengths go to the
     language first in order.  Input columns with these names are replaced.
     """
+    hand_over_in_small_batches(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -155,7 +153,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("_judged", judge("text")).select("*", "_judged.*").drop("_judged")
 
 
-def _parts(texts: pd.Series, most: int = 2_000_000) -> Iterator[pa.Array]:
+def _parts(texts: pd.Series, most: int = 500_000) -> Iterator[pa.Array]:
     """The texts in order, in arrays of about ``most`` characters, to bound the tables made from them."""
     part, size = [], 0
     for text in texts:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from servq.llm.components import connected_components
-from servq.llm.tables import saved
+from servq.llm.tables import hand_over_in_small_batches, saved
 from servq.llm.text_hashing import mixed, word_shingles
 
 SHINGLE_WORDS = 5
@@ -28,7 +28,7 @@ SIMILARITY = 0.8
 #: With 20 bands of 4 slots a pair of similarity 0.8 shares no band once in 40,000 cases.
 BANDS = 20
 BAND_SLOTS = 4
-_PART_CHARACTERS = 2_000_000
+_PART_CHARACTERS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,7 +88,7 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _parts(texts: pd.Series) -> Iterator[pa.Array]:
-    """The texts in order, in arrays of about two million characters."""
+    """The texts in order, in arrays of about a million characters."""
     sizes = texts.str.len().fillna(0).cumsum() // _PART_CHARACTERS
     for _, part in texts.groupby(sizes.to_numpy(), sort=True):
         yield pa.array(part, pa.large_string())
@@ -175,6 +175,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     rows equal in doc_id and text all have it or not.  Null ids count as
     larger than others; other columns are not used.
     """
+    hand_over_in_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     keyed = saved(
         docs.select("doc_id", _text_key(F.col("text")).alias("key"), band_keys("text").alias("bands")), "near-duplicate-bands"

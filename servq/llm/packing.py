@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servq.llm.tables import hand_over_in_small_batches
+
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 #: A pool is packed once it holds so many tokens; it bounds the memory of a task.
@@ -100,6 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     are packed as separate documents, and other columns are not used.  The
     driver reads ``tokenizer_file`` and sends it to the tasks.
     """
+    hand_over_in_small_batches(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end = END_OF_DOCUMENT.to_bytes(4, "little")
     schema = pa.schema([

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from servq.llm.tables import hand_over_in_small_batches
 from servq.llm.text_hashing import RangeHashes, mixed, texts_as_bytes
 
 MIN_BYTES = 100
@@ -348,6 +349,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     equal in doc_id and text do not repeat each other; different texts of one
     doc_id do, in a fixed order.  Other columns are not used.
     """
+    hand_over_in_small_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(
         F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash")

@@ -21,3 +21,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hand_over_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Texts are long, so tasks pass them to Python in batches of ``rows``; a smaller session setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting)) > rows:
+        spark.conf.set(setting, rows)

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servq.llm.tables import saved
+from servq.llm.tables import hand_over_in_small_batches, saved
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
@@ -37,6 +37,7 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     another page's and the payload has ``min_bytes`` or more; else null.  The
     digest is the payload's SHA-1.  Null html counts as empty.
     """
+    hand_over_in_small_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("_sha1", F.sha1("html"))
     first = (
         rows.where(F.octet_length("html") >= min_bytes)
