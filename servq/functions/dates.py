@@ -21,7 +21,7 @@ from ..sources.tables import as_date
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Exact local date-time text: yyyy-MM-dd HH:mm:ss with seconds below 60.
-_LOCAL_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+_LOCAL_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def local_midnight(day, tz: str = config.DEFAULT_TZ) -> int:

@@ -14,6 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import SparkSession
 
+from . import config
 from .operators import delivery, refunds, reviews, search
 from .plans import reports
 from .sources.files import read_text_tree, script_table
@@ -145,12 +146,12 @@ def goods_category_dim_job(spark, root):
 
 def category_review_counts_job(spark, root):
     t = _tables(spark, root)
-    return reviews.category_review_counts(t, _run_date(t))
+    return reviews.category_review_counts(t, _run_date(t), config.CATEGORY_GROUP_CAP)
 
 
 def category_favourable_counts_job(spark, root):
     t = _tables(spark, root)
-    return reviews.category_favourable_counts(t, _run_date(t))
+    return reviews.category_favourable_counts(t, _run_date(t), config.CATEGORY_GROUP_CAP)
 
 
 def dsr_site_job(spark, root):
@@ -176,6 +177,12 @@ def review_metrics_by_day_job(spark, root):
     return reviews.review_counts_by_day(t, *history_span(t))
 
 
+def all_category_counts_by_day_job(spark, root):
+    """Shown and favourable reviews of every category and day, however many categories there are."""
+    t = _tables(spark, root)
+    return reviews.category_counts_by_day(t, *history_span(t))
+
+
 def dsr_by_major_by_day_job(spark, root):
     t = _tables(spark, root)
     return reviews.dsr_trend_by_day(t, *history_span(t))
@@ -188,7 +195,7 @@ def dsr_by_shop_by_day_job(spark, root):
 
 def category_review_counts_by_day_job(spark, root):
     t = _tables(spark, root)
-    return reviews.category_review_counts_by_day(t, *history_span(t))
+    return reviews.category_review_counts_by_day(t, *history_span(t), config.CATEGORY_GROUP_CAP)
 
 
 def review_report_job(spark, root):
@@ -208,7 +215,10 @@ def first_parcel_scan_job(spark, root):
 
 
 def parcel_scan_validated_job(spark, root):
-    return delivery.parcel_scan_validated(_tables(spark, root))
+    """Stores usable and unusable scans in two tables under the checkpoint folder and returns all of them."""
+    from .sinks.workspace import run_folder
+
+    return delivery.store_validated_scans(_tables(spark, root), run_folder(spark, "parcel_scan_validated"))
 
 
 def delivery_cohort_job(spark, root):
@@ -250,18 +260,18 @@ def delivery_report_job(spark, root):
 
 def metrics_to_long_job(spark, root):
     t = _tables(spark, root)
-    return reports.metrics_to_long(t, _run_date(t))
+    return reports.metrics_to_long(t, _run_date(t), category_cap=config.CATEGORY_GROUP_CAP)
 
 
 def pivot_with_defaults_job(spark, root):
     t = _tables(spark, root)
-    long = reports.metrics_to_long(t, _run_date(t))
+    long = reports.metrics_to_long(t, _run_date(t), category_cap=config.CATEGORY_GROUP_CAP)
     return reports.pivot_with_defaults(spark, long).drop("position")
 
 
 def unknown_metrics_job(spark, root):
     t = _tables(spark, root)
-    return reports.unknown_metrics(spark, reports.metrics_to_long(t, _run_date(t)))
+    return reports.unknown_metrics(spark, reports.metrics_to_long(t, _run_date(t), category_cap=config.CATEGORY_GROUP_CAP))
 
 
 def report_dates_job(spark, root):

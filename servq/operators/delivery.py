@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import dates
 from ..functions.expressions import elapsed_seconds, normalize_carrier, within_deadline
-from ..sources.broadcast import bounded_broadcast
 from ..sources.tables import Tables, as_date, day_between
 from .windows import day_spine
 
@@ -35,9 +34,9 @@ def carrier_name_normalized(tables: Tables) -> DataFrame:
     return names.select("express_company", normalize_carrier("express_company").alias("carrier_name"))
 
 
-def scan_problem(text) -> F.Column:
+def scan_problem(text, tz: str = config.DEFAULT_TZ) -> F.Column:
     """Why a scan time is unusable: NULL if fine, else 'missing', 'placeholder' or 'malformed'."""
-    epoch = dates.local_text_to_epoch(text)
+    epoch = dates.local_text_to_epoch(text, tz)
     return (
         F.when(text.isNull() | (text == ""), "missing")
         .when(~(text > F.lit(config.SCAN_TIME_FLOOR)), "placeholder")
@@ -51,29 +50,39 @@ def validated_scans(scans: DataFrame, tz: str = config.DEFAULT_TZ) -> DataFrame:
     t = F.col("express_time")
     epoch = F.when(t > F.lit(config.SCAN_TIME_FLOOR), dates.local_text_to_epoch(t, tz))
     return scans.select("express_id", "express_code", "express_time", epoch.alias("scan_epoch"),
-                        scan_problem(t).alias("problem"))
+                        scan_problem(t, tz).alias("problem"))
 
 
 def parcel_scan_validated(tables: Tables, tz: str = config.DEFAULT_TZ) -> DataFrame:
     return validated_scans(tables["parcel_scan"], tz)
 
 
+def store_validated_scans(tables: Tables, folder: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Write the usable scans to ``<folder>/clean`` and the others, with their problem, to
+    ``<folder>/quarantine``; return the rows of both as stored."""
+    rows = parcel_scan_validated(tables, tz)
+    rows.where(F.col("problem").isNull()).write.mode("overwrite").parquet(f"{folder}/clean")
+    rows.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/clean", f"{folder}/quarantine")
+
+
 def first_scans(scans: DataFrame, tz: str = config.DEFAULT_TZ, parcels: DataFrame | None = None) -> DataFrame:
     """Earliest valid scan per (express_id, express_code).
 
     Rows whose text is not after the placeholder floor are dropped; a group
     whose remaining times are all malformed keeps a NULL ``first_scan``.
-    ``parcels`` (a frame with ``express_id``) restricts the feed to those
-    tracking numbers before the aggregation.
+    ``parcels`` (a frame with ``express_id``) restricts the result to those
+    tracking numbers.  It is joined after the aggregation, so each task sends
+    one row per parcel however many scans a tracking number has.
     """
     t = F.col("express_time")
     valid = scans.where(t > F.lit(config.SCAN_TIME_FLOOR))
-    if parcels is not None:
-        keys = parcels.select("express_id").where(F.col("express_id").isNotNull()).distinct()
-        valid = valid.join(keys, "express_id", "left_semi")
-    return valid.groupBy("express_id", "express_code").agg(
+    first = valid.groupBy("express_id", "express_code").agg(
         F.min(dates.local_text_to_epoch(t, tz)).alias("first_scan")
     )
+    if parcels is None:
+        return first
+    return first.join(parcels.select("express_id").distinct(), "express_id", "left_semi")
 
 
 def first_parcel_scan(tables: Tables, tz: str = config.DEFAULT_TZ) -> DataFrame:
@@ -82,9 +91,8 @@ def first_parcel_scan(tables: Tables, tz: str = config.DEFAULT_TZ) -> DataFrame:
 
 def named_first_scans(tables: Tables, tz: str, parcels: DataFrame | None = None) -> DataFrame:
     """First scans labelled with their carrier's canonical name; unknown codes drop out."""
-    carrier = bounded_broadcast(tables["carrier"], max_rows=10_000)
     scans = first_scans(tables["parcel_scan"], tz, parcels)
-    return scans.join(carrier, "express_code", "inner").select(
+    return scans.join(tables["carrier"], "express_code", "inner").select(
         "express_id", F.col("express_company").alias("scan_carrier"), "first_scan"
     )
 

@@ -109,26 +109,23 @@ def _bucket_rows(bucket_col: str):
     return F.explode(F.array_compact(F.array(b, F.when(b.isin(*WITH_REASON), F.lit("ALL"))))).alias("bucket")
 
 
-def daily_bases(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
-    """``applied`` and ``finished`` grid cells per stat day in ``first..last``.
+def daily_bases(tables: Tables, first, last, tz: str = config.DEFAULT_TZ,
+                bases: tuple[str, ...] = ("applied", "finished")) -> DataFrame:
+    """``applied`` and ``finished`` grid cells (or one of them) per stat day in ``first..last``.
 
     One scan of the refund table serves both bases; a row can belong to both.
     Returns ``stat_date, basis, bucket, qty, money`` for cells with rows.
     """
-    refund = tables["refund"].where(
-        day_between("dt", first, last)
-        | (
-            (F.col("refund_status") == config.REFUND_SUCCESS_STATUS)
-            & dates.epoch_on_days("finish_time", first, last, tz)
+    in_applied = day_between("dt", first, last) if "applied" in bases else F.lit(False)
+    in_finished = F.lit(False)
+    if "finished" in bases:
+        in_finished = (F.col("refund_status") == config.REFUND_SUCCESS_STATUS) & dates.epoch_on_days(
+            "finish_time", first, last, tz
         )
-    )
+    refund = tables["refund"].where(in_applied | in_finished)
     rows = classify_refunds(refund, tables["refund_exemption"])
     qty = item_quantity_by_line(tables["order_item"], refund)
     rows = rows.join(qty, "mid", "left")
-    in_applied = day_between("dt", first, last)
-    in_finished = (F.col("refund_status") == config.REFUND_SUCCESS_STATUS) & dates.epoch_on_days(
-        "finish_time", first, last, tz
-    )
     member = F.explode(
         F.array_compact(
             F.array(
@@ -285,22 +282,22 @@ def basis_row(grid: DataFrame, basis: str, measure: str) -> DataFrame:
 
 def refund_qty_applied(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     s = dates.report_dates(run_date, tz).d1
-    return basis_row(_daily_only(tables, s, tz), "applied", "qty")
+    return basis_row(daily_bases(tables, s, s, tz, ("applied",)), "applied", "qty")
 
 
 def refund_money_applied(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     s = dates.report_dates(run_date, tz).d1
-    return basis_row(_daily_only(tables, s, tz), "applied", "money")
+    return basis_row(daily_bases(tables, s, s, tz, ("applied",)), "applied", "money")
 
 
 def refund_qty_finished(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     s = dates.report_dates(run_date, tz).d1
-    return basis_row(_daily_only(tables, s, tz), "finished", "qty")
+    return basis_row(daily_bases(tables, s, s, tz, ("finished",)), "finished", "qty")
 
 
 def refund_money_finished(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     s = dates.report_dates(run_date, tz).d1
-    return basis_row(_daily_only(tables, s, tz), "finished", "money")
+    return basis_row(daily_bases(tables, s, s, tz, ("finished",)), "finished", "money")
 
 
 def refund_qty_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
@@ -322,10 +319,6 @@ def paid_orders_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) ->
     )
 
 
-def _daily_only(tables: Tables, day, tz: str) -> DataFrame:
-    return daily_bases(tables, day, day, tz)
-
-
 def refund_grid_by_day(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
     """The refund grid for every stat day ``first..last``: 16 rows per day."""
     return refund_grid(tables, first, last, tz)

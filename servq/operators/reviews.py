@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import dates
 from ..functions.expressions import composite_score, decode_major
-from ..sources.broadcast import bounded_broadcast
 from ..sources.tables import Tables, day_between
 from .windows import day_spine
 
@@ -31,8 +30,7 @@ def _shown(df: DataFrame) -> DataFrame:
 def goods_category_dim(tables: Tables) -> DataFrame:
     """Goods with their three category levels, shelf state and image; one row per distinct
     combination.  Price is dropped, so rows differing only in price collapse."""
-    tree = bounded_broadcast(tables["category_tree"], max_rows=100_000)
-    joined = tables["goods"].join(tree, F.col("sort_id") == F.col("goods_catalog"), "left")
+    joined = tables["goods"].join(tables["category_tree"], F.col("sort_id") == F.col("goods_catalog"), "left")
     return joined.select("goods_id", "catalog1", "catalog2", "catalog3", "goods_on_shelf", "goods_img").distinct()
 
 
@@ -76,22 +74,24 @@ def category_counts_by_day(tables: Tables, first, last) -> DataFrame:
     )
 
 
-def cap_groups(df: DataFrame, count_col: str, cap: int = config.CATEGORY_GROUP_CAP) -> DataFrame:
-    """Rows with a positive ``count_col``, at most ``cap`` per day in ascending catalog1
-    (code-point order, NULL last)."""
+def present_groups(df: DataFrame, count_col: str, cap: int | None = None) -> DataFrame:
+    """Rows with a positive ``count_col``; with ``cap`` only so many per day, the first by
+    catalog1 (code-point order, NULL last)."""
+    if cap is None:
+        return df.where(F.col(count_col) > 0)
     w = Window.partitionBy("stat_date").orderBy(F.col("catalog1").asc_nulls_last())
     present = df.where(F.col(count_col) > 0)
     return present.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= cap).drop("_rank")
 
 
-def category_review_counts_by_day(tables: Tables, first, last) -> DataFrame:
-    """Shown and favourable counts per (stat day, catalog1), each list capped per day
-    before they are merged; 0 where a category is in one list only."""
+def category_review_counts_by_day(tables: Tables, first, last, cap: int | None = None) -> DataFrame:
+    """Shown and favourable counts per (stat day, catalog1); with ``cap`` each list is cut to so
+    many groups per day before they are merged; 0 where a category is in one list only."""
     counts = category_counts_by_day(tables, first, last)
-    all_ = cap_groups(counts, "cnt_all").select(
+    all_ = present_groups(counts, "cnt_all", cap).select(
         F.col("stat_date").alias("a_day"), F.col("catalog1").alias("a_cat"), "cnt_all"
     )
-    fav = cap_groups(counts, "cnt_favourable").select(
+    fav = present_groups(counts, "cnt_favourable", cap).select(
         F.col("stat_date").alias("f_day"), F.col("catalog1").alias("f_cat"), "cnt_favourable"
     )
     key = (F.col("a_day") == F.col("f_day")) & F.col("a_cat").eqNullSafe(F.col("f_cat"))
@@ -105,17 +105,17 @@ def category_review_counts_by_day(tables: Tables, first, last) -> DataFrame:
     )
 
 
-def category_review_counts(tables: Tables, run_date) -> DataFrame:
-    """Shown goods reviews of ``D-1`` per catalog1, first 20 groups."""
+def category_review_counts(tables: Tables, run_date, cap: int | None = None) -> DataFrame:
+    """Shown goods reviews of ``D-1`` per catalog1; with ``cap`` the first so many groups."""
     s = dates.report_dates(run_date).d1
-    counts = cap_groups(category_counts_by_day(tables, s, s), "cnt_all")
+    counts = present_groups(category_counts_by_day(tables, s, s), "cnt_all", cap)
     return counts.select("catalog1", F.col("cnt_all").alias("cnt"))
 
 
-def category_favourable_counts(tables: Tables, run_date) -> DataFrame:
-    """Shown favourable goods reviews of ``D-1`` per catalog1, first 20 groups."""
+def category_favourable_counts(tables: Tables, run_date, cap: int | None = None) -> DataFrame:
+    """Shown favourable goods reviews of ``D-1`` per catalog1; with ``cap`` the first so many groups."""
     s = dates.report_dates(run_date).d1
-    counts = cap_groups(category_counts_by_day(tables, s, s), "cnt_favourable")
+    counts = present_groups(category_counts_by_day(tables, s, s), "cnt_favourable", cap)
     return counts.select("catalog1", F.col("cnt_favourable").alias("cnt"))
 
 

@@ -145,7 +145,8 @@ def _long_by_run(df: DataFrame, lag: int, metric, grp, fields) -> DataFrame:
     return df.select(_run_of(lag), F.explode(F.array(*items)).alias("r")).select("run_date", "r.*")
 
 
-def metrics_long_by_run(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+def metrics_long_by_run(tables: Tables, first, last, tz: str = config.DEFAULT_TZ,
+                        category_cap: int | None = None) -> DataFrame:
     """Every metric value of every run date ``first..last``: (run_date, metric, grp, field, value).
 
     All run dates are computed together: review and refund metrics group by
@@ -161,7 +162,7 @@ def metrics_long_by_run(tables: Tables, first, last, tz: str = config.DEFAULT_TZ
     parts.append(_long_by_run(rv, lag1, None, "", [(f, "value") for f in config.REFUND_REPORT_FIELDS]))
     cats = reviews.category_counts_by_day(tables, *s1)
     for metric, col in (("leimu_comment", "cnt_all"), ("leimu_haoping_comment", "cnt_favourable")):
-        parts.append(_long_by_run(reviews.cap_groups(cats, col), lag1, metric, F.col("catalog1"), [(col, "count")]))
+        parts.append(_long_by_run(reviews.present_groups(cats, col, category_cap), lag1, metric, F.col("catalog1"), [(col, "count")]))
     dsr_fields = [(x, x) for x in config.DSR_SCORES] + [("avg_dsr", "avg_dsr")]
     parts.append(_long_by_run(reviews.dsr_site_by_day(tables, *s1), lag1, "DSR", F.col("major"), dsr_fields))
     parts.append(_long_by_run(reviews.dsr_by_major_by_day(tables, *s1), lag1, "DSR", F.col("major"), dsr_fields))
@@ -171,9 +172,10 @@ def metrics_long_by_run(tables: Tables, first, last, tz: str = config.DEFAULT_TZ
     return reduce(DataFrame.unionByName, parts)
 
 
-def metrics_to_long(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
+def metrics_to_long(tables: Tables, run_date, tz: str = config.DEFAULT_TZ,
+                    category_cap: int | None = None) -> DataFrame:
     """Every metric value of run date ``D`` as (metric, grp, field, value DOUBLE)."""
-    return metrics_long_by_run(tables, run_date, run_date, tz).drop("run_date")
+    return metrics_long_by_run(tables, run_date, run_date, tz, category_cap).drop("run_date")
 
 
 def published_spec(spark) -> DataFrame:

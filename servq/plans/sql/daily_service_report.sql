@@ -1,4 +1,8 @@
 WITH p AS (SELECT max(dt) AS s FROM sales_order),
-pv AS (SELECT * FROM (@pivot_with_defaults@) x),
-k AS (SELECT pv.report, pv.field, CASE WHEN pv.report = 'delivery' THEN p.s - 3 ELSE p.s END AS stat_date, pv.value FROM pv, p)
+r AS (SELECT CAST(COLUMNS(* EXCLUDE (stat_date, id)) AS DOUBLE) FROM (@review_report@) x),
+f AS (SELECT CAST(COLUMNS(* EXCLUDE (stat_date, id)) AS DOUBLE) FROM (@refund_report@) x),
+d AS (SELECT CAST(COLUMNS(* EXCLUDE (stat_date, id)) AS DOUBLE) FROM (@delivery_report@) x),
+k AS (SELECT 'review' AS report, field, p.s AS stat_date, value FROM (r UNPIVOT INCLUDE NULLS (value FOR field IN (*))) v, p
+UNION ALL SELECT 'refund', field, p.s, value FROM (f UNPIVOT INCLUDE NULLS (value FOR field IN (*))) v, p
+UNION ALL SELECT 'delivery', field, p.s - 3, value FROM (d UNPIVOT INCLUDE NULLS (value FOR field IN (*))) v, p)
 SELECT report, field, stat_date, CAST(epoch(CAST(stat_date AS TIMESTAMP)) AS BIGINT) - 28800 AS id, value FROM k

@@ -2,7 +2,8 @@
 
 Each run appends its rows under a new ``run_seq``; earlier rows are never
 rewritten, so the log keeps the history of reruns and the loader takes the
-latest run per key.  NULL is written as the text ``NULL`` and an empty group
+latest run per key.  A line end within a text field is written as ``\\n`` or
+``\\r`` and a backslash as two, so every row is one line.  NULL is written as the text ``NULL`` and an empty group
 as a quoted empty field, so both survive the round trip.
 """
 
@@ -26,6 +27,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_TEXT_FIELDS = ("metric", "grp", "field")
 _LINE_SCHEMA = "run_seq string, metric string, grp string, field string, value string, _corrupt_record string"
 
 
@@ -37,10 +39,23 @@ def with_run(long: DataFrame, run_date, run_seq: int) -> DataFrame:
     )
 
 
+def _escaped(text):
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _unescaped(text):
+    # Doubled backslashes step aside for the mark U+0000, which no text line holds, while line ends return.
+    kept = F.replace(text, F.lit("\\\\"), F.lit("\0"))
+    ends = F.replace(F.replace(kept, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.replace(ends, F.lit("\0"), F.lit("\\"))
+
+
 def append_metric_log(rows: DataFrame, path: str) -> None:
     """Append log rows (``run_date, run_seq, metric, grp, field, value``) to the log at ``path``."""
     cols = [f.name for f in METRIC_LOG_SCHEMA.fields]
-    writer = rows.select(*cols).write.mode("append").partitionBy("run_date")
+    one_line = {c: _escaped(F.col(c)) for c in _TEXT_FIELDS}
+    writer = rows.select(*cols).withColumns(one_line).write.mode("append").partitionBy("run_date")
     for k, v in _CSV.items():
         writer = writer.option(k, v)
     writer.csv(path)
@@ -63,7 +78,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.try_to_date("run_date").alias("run_date"),
         F.col("run_seq").try_cast("long").alias("run_seq"),
-        "metric", "grp", "field",
+        *[_unescaped(F.col(c)).alias(c) for c in _TEXT_FIELDS],
         F.col("value").try_cast("double").alias("value"),
         F.col("value").alias("_value_text"),
         F.col("_corrupt_record"),

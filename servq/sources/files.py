@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 def read_text_tree(spark: SparkSession, folder: str, name_glob: str | None = None) -> DataFrame:
     """``path, text`` for every file under ``folder`` (recursively), optionally only names matching ``name_glob``.
 
-    Files are read as bytes and decoded as UTF-8.  Spark's file scan skips
+    Files are read as bytes and decoded as UTF-8; bytes that are not UTF-8 (a
+    script in another encoding) become replacement characters, and the ASCII
+    text around them stays searchable.  Spark's file scan skips
     zero-length files, so an empty file has no row; it has no lines either, so
     no search can miss it.
     """
@@ -22,7 +24,7 @@ def read_text_tree(spark: SparkSession, folder: str, name_glob: str | None = Non
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     files = reader.load(folder)
-    return files.select("path", F.decode("content", "UTF-8").alias("text"))
+    return files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
 
 
 def script_table(files: DataFrame) -> DataFrame:
