@@ -135,35 +135,76 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _links(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different texts that share a band and are similar.
+def _meetings(texts: DataFrame) -> DataFrame:
+    """Rows (key, band, met) for the bands in which different texts meet.
 
-    In each band every text is compared with the first and the last one of the
-    band by text key.  That is every pair where two or three texts meet; in a
-    larger band the texts of a class meet through those two, and through other
-    ones in its other bands.
+    ``met`` is how many texts a text meets in all its bands.  It is largest for
+    the text that the others of a group were made from.
     """
     banded = texts.select("key", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    pairs = (
-        banded.join(ends, "band")
-        .select("key", F.explode(F.array("low", "high")).alias("end"))
-        .where("key != end")
-        .select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b"))
-        .distinct()
+    crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = banded.join(crowds, "band")
+    return shared.join(shared.groupBy("key").agg(F.sum("n").alias("met")), "key").select("key", "band", "met")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with the first and the last one of its bands, unless one component holds both.
+
+    ``members`` has the columns key, band, component and place (the order in the band).
+    """
+    member = F.struct("place", "key", "component")
+    ends = (
+        members.groupBy("band")
+        .agg(
+            F.min(member).alias("low"), F.max(member).alias("high"),
+            F.min("component").alias("one"), F.max("component").alias("other"),
+        )
+        .where("one < other")
+        .select("band", F.array("low", "high").alias("ends"))
     )
-    pairs = saved(pairs, "near-duplicate-pairs")
-    bags = docs.select(_text_key(F.col("text")).alias("key"), shingle_bag("text").alias("bag"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bags = saved(bags.join(wanted, "key").groupBy("key").agg(F.first("bag").alias("bag")), "near-duplicate-bags")
     return (
-        pairs.join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
-        .join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b")
-        .where(bag_similarity("bag_a", "bag_b") >= similarity)
-        .select("a", "b")
+        members.join(ends, "band")
+        .select("key", "component", F.explode("ends").alias("end"))
+        .where("component != end.component")
+        .select(F.least("key", "end.key").alias("a"), F.greatest("key", "end.key").alias("b"))
+        .distinct()
     )
 
 
+def _text_components(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Rows (node, component) for the texts that are linked to others.
+
+    Each pass compares every text with two of each band: first with those that
+    meet the most and the fewest texts, then with two in a new pseudo-random
+    order, as long as a band holds several components and the pass before
+    found a link.  A pass compares at most two pairs for each text and band,
+    however large the band is.
+    """
+    meetings = saved(_meetings(texts), "near-duplicate-bands")
+    bags = docs.select(_text_key(F.col("text")).alias("key"), shingle_bag("text").alias("bag"))
+    bags = bags.join(meetings.select("key").distinct(), "key").groupBy("key").agg(F.first("bag").alias("bag"))
+    bags = saved(bags, "near-duplicate-bags")
+    members = meetings.select("key", "band", F.col("key").alias("component"), F.col("met").alias("place"))
+    known = None
+    turn = 0
+    while True:
+        links = saved(
+            _candidates(members)
+            .join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
+            .join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b")
+            .where(bag_similarity("bag_a", "bag_b") >= similarity)
+            .select("a", "b"),
+            "near-duplicate-links",
+        )
+        if known is not None and links.isEmpty():
+            return known
+        known = connected_components(links if known is None else links.union(known))
+        turn += 1
+        members = meetings.join(known.withColumnRenamed("node", "key"), "key", "left").select(
+            "key", "band", F.coalesce("component", "key").alias("component"), F.xxhash64("key", F.lit(turn)).alias("place")
+        )
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row (doc_id, text_key, class_id, first_of_class) for each row of ``docs`` (doc_id, text).
 
@@ -182,7 +223,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     )
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")
     texts = keyed.groupBy("key").agg(F.first("bands").alias("bands"), F.min(order).alias("first"))
-    roots = connected_components(_links(texts.select("key", "bands"), docs, similarity))
+    roots = _text_components(texts.select("key", "bands"), docs, similarity)
     firsts = (
         texts.select("key", "first").join(roots.withColumnRenamed("node", "key"), "key", "left")
         .select("key", "first", F.coalesce("component", "key").alias("component"))

@@ -92,6 +92,22 @@ def test_near_copies_form_the_classes_of_brute_force(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == dict(enumerate(root))
 
 
+def test_copies_that_are_alike_only_through_their_original_form_one_class(spark):
+    rng = random.Random(6)
+    docs, classes = [], {}
+    for group in range(3):
+        words = sentence(rng, 400).split()
+        texts = [" ".join(words)]
+        for _ in range(80):
+            at = rng.randrange(370)
+            texts.append(" ".join(words[:at] + sentence(rng, 28).split() + words[at + 28 :]))
+        rng.shuffle(texts)
+        classes |= {len(docs) + i: len(docs) for i in range(len(texts))}
+        docs += enumerate(texts, len(docs))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     common = np.repeat(rng.integers(0, 2**63, 300, dtype=np.uint64), rng.integers(1, 9, 300))
