@@ -111,6 +111,15 @@ def refund_rate_90day_by_day_job(spark, root):
     return refunds.refund_rate_90day_by_day(t, *history_span(t))
 
 
+def shop_refund_rate_90day_job(spark, root):
+    t = _tables(spark, root)
+    return refunds.shop_refund_rate_90day(t, _run_date(t))
+
+
+def category_refund_counts_job(spark, root):
+    return refunds.category_refund_counts(_tables(spark, root))
+
+
 def refund_report_by_run_job(spark, root):
     """Stored refund rows for the run dates whose stat day is in the history span."""
     t = _tables(spark, root)

@@ -25,6 +25,8 @@ count towards and are folded with :mod:`servq.operators.windows`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -39,6 +41,8 @@ from .windows import clip_window, day_spine, days_before, interval_deltas, runni
 WITH_REASON = ("SHIP", "DESC", "QUAL")
 BUCKETS = ("ALL", "SHIP", "DESC", "QUAL", "NONE")
 BASES = ("applied", "finished", "90d")
+#: What the 90-day basis is summed from; each part reads only its own tables.
+NINETY_DAY_PARTS = ("refund_money", "refund_qty", "sales", "sold")
 
 
 def exemption_counts(exemption: DataFrame) -> DataFrame:
@@ -193,7 +197,8 @@ def _recent_items(tables: Tables, first, last) -> DataFrame:
     return items.groupBy("mid", "order_id", F.col("dt").alias("i_dt")).agg(F.sum("amount").alias("i_qty"))
 
 
-def ninety_day_basis(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+def ninety_day_basis(tables: Tables, first, last, tz: str = config.DEFAULT_TZ,
+                     parts: tuple[str, ...] = NINETY_DAY_PARTS) -> DataFrame:
     """``90d`` grid cells and the ``PAID`` denominators for every stat day in ``first..last``.
 
     Every contribution (refund x paid order row for money, x item rows for
@@ -201,6 +206,8 @@ def ninety_day_basis(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -
     the window of stat days it counts towards; all are folded in one
     aggregation of day deltas.  Returns ``stat_date, basis, bucket, qty,
     money`` with every (day, bucket) present; NULL where nothing is summed.
+    With fewer ``parts`` the cells of the others stay NULL and their tables
+    are not read.
     """
     spark = tables.spark
     paid = _paid_orders(tables, first, last, tz)
@@ -240,7 +247,8 @@ def ninety_day_basis(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -
         sold_rows, F.greatest(o_lo, i_lo), F.least(o_hi, i_hi), F.lit("PAID").alias("bucket"),
         F.col("n_paid") * F.col("i_qty"), none_money,
     )
-    contributions = refund_money.unionByName(refund_qty).unionByName(sales).unionByName(sold)
+    frames = dict(zip(NINETY_DAY_PARTS, (refund_money, refund_qty, sales, sold)))
+    contributions = reduce(DataFrame.unionByName, [frames[part] for part in parts])
     deltas = interval_deltas(
         contributions, F.col("lo"), F.col("hi"), ["bucket"], {"qty": F.col("qty"), "money": F.col("money")}
     )
@@ -302,18 +310,18 @@ def refund_money_finished(tables: Tables, run_date, tz: str = config.DEFAULT_TZ)
 
 def refund_qty_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     s = dates.report_dates(run_date, tz).d1
-    return basis_row(ninety_day_basis(tables, s, s, tz), "90d", "qty")
+    return basis_row(ninety_day_basis(tables, s, s, tz, ("refund_qty",)), "90d", "qty")
 
 
 def refund_money_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     s = dates.report_dates(run_date, tz).d1
-    return basis_row(ninety_day_basis(tables, s, s, tz), "90d", "money")
+    return basis_row(ninety_day_basis(tables, s, s, tz, ("refund_money",)), "90d", "money")
 
 
 def paid_orders_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     """Items sold and sales of the orders paid in the 90 days before ``run_date``."""
     s = dates.report_dates(run_date, tz).d1
-    grid = ninety_day_basis(tables, s, s, tz).where(F.col("bucket") == "PAID")
+    grid = ninety_day_basis(tables, s, s, tz, ("sales", "sold")).where(F.col("bucket") == "PAID")
     return grid.agg(
         F.max("qty").cast("long").alias("qty_sold"), F.max("money").cast(MONEY_SUM).alias("sales")
     )
@@ -353,3 +361,63 @@ def refund_rate_90day_by_day(tables: Tables, first, last, tz: str = config.DEFAU
             "money_rate"
         ),
     )
+
+
+def shop_refund_rate_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Per seller, items refunded over items sold in the 90 days before ``run_date``.
+
+    One row per shop with a paid order; ``reason`` are the seller-side reasons
+    together.  Items and refunds are summed per order before they meet the
+    orders, so a large shop's rows are spread by order until the last sum.
+    """
+    s = dates.report_dates(run_date, tz).d1
+    refund_days = day_between("dt", days_before(s, config.REFUND_WINDOW_DAYS - 1), s)
+    order_days = day_between("dt", days_before(s, config.ORDER_WINDOW_DAYS - 1), s)
+    paid = (
+        tables["sales_order"]
+        .where(order_days & dates.epoch_on_days("pay_time", days_before(s, config.REFUND_WINDOW_DAYS - 1), s, tz))
+        .groupBy("order_id", "shop_id").agg(F.count(F.lit(1)).alias("n_paid"))
+    )
+    items = tables["order_item"].where(order_days)
+    sold = items.groupBy("order_id").agg(F.sum("amount").alias("sold"))
+    refund = tables["refund"].where(refund_days & (F.col("refund_status") == config.REFUND_SUCCESS_STATUS))
+    quantity = F.col("weight") * F.col("item_qty")
+    refunded = (
+        classify_refunds(refund, tables["refund_exemption"])
+        .join(item_quantity_by_line(items), "mid")
+        .groupBy("order_id")
+        .agg(
+            F.sum(F.when(F.col("bucket_90day").isin(*WITH_REASON), quantity)).alias("reason"),
+            F.sum(F.when(F.col("bucket_90day") == "NONE", quantity)).alias("none"),
+        )
+    )
+    total = lambda c: F.coalesce(F.sum(F.col("n_paid") * F.col(c)), F.lit(0)).cast("long")
+    rate = lambda c: F.try_divide(F.col(c).cast("double"), F.col("qty_sold").cast("double"))
+    return (
+        paid.join(sold, "order_id", "left").join(refunded, "order_id", "left")
+        .groupBy("shop_id")
+        .agg(total("sold").alias("qty_sold"), total("reason").alias("qty_reason"), total("none").alias("qty_none"))
+        .select("*", rate("qty_reason").alias("rate_reason"), rate("qty_none").alias("rate_none"))
+    )
+
+
+def category_refund_counts(tables: Tables) -> DataFrame:
+    """Refund rows and requested money per export day and top-level goods category.
+
+    A refund counts once in every category that its order line's goods have,
+    and in the NULL category if it has none.  Refunds are summed per line and
+    lines reduced to distinct categories before they are joined.
+    """
+    per_line = tables["refund"].groupBy("dt", "mid").agg(
+        F.count(F.lit(1)).alias("refunds"), F.sum("refund_price_apply").alias("money")
+    )
+    categories = (
+        tables["goods"].join(tables["category_tree"], F.col("goods_catalog") == F.col("sort_id"))
+        .where(F.col("catalog1").isNotNull())
+        .select("goods_id", "catalog1").distinct()
+    )
+    lines = tables["order_item"].select("mid", "goods_id").distinct()
+    of_line = lines.join(categories, "goods_id").select("mid", "catalog1").distinct()
+    return per_line.join(of_line, "mid", "left").groupBy("dt", "catalog1").agg(
+        F.sum("refunds").alias("refunds"), F.sum("money").cast(MONEY_SUM).alias("money")
+    )
