@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from servq.llm.components import connected_components
 from servq.llm.tables import hand_over_in_small_batches, saved
@@ -28,7 +29,10 @@ SIMILARITY = 0.8
 #: With 20 bands of 4 slots a pair of similarity 0.8 shares no band once in 40,000 cases.
 BANDS = 20
 BAND_SLOTS = 4
-_PART_CHARACTERS = 1_000_000
+#: Components of a band that each text is compared with in one pass.
+OTHER_COMPONENTS = 8
+#: Small enough for numpy to reuse its memory from one part to the next.
+_PART_CHARACTERS = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,7 +92,7 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _parts(texts: pd.Series) -> Iterator[pa.Array]:
-    """The texts in order, in arrays of about a million characters."""
+    """The texts in order, in arrays of about ``_PART_CHARACTERS`` characters."""
     sizes = texts.str.len().fillna(0).cumsum() // _PART_CHARACTERS
     for _, part in texts.groupby(sizes.to_numpy(), sort=True):
         yield pa.array(part, pa.large_string())
@@ -147,26 +151,24 @@ def _meetings(texts: DataFrame) -> DataFrame:
     return shared.join(shared.groupBy("key").agg(F.sum("n").alias("met")), "key").select("key", "band", "met")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each text with the first and the last one of its bands, unless one component holds both.
+def _candidates(members: DataFrame, compared: int) -> DataFrame:
+    """Pairs (a, b) of each text with one text of ``compared`` other components of each of its bands.
 
-    ``members`` has the columns key, band, component and place (the order in the band).
+    ``members`` has the columns key, band, component and place; the smallest
+    places in a band are compared with.  Bands inside one component have no pairs.
     """
-    member = F.struct("place", "key", "component")
+    chosen = members.groupBy("band", "component").agg(F.min(F.struct("place", "key")).alias("end"))
+    mixed_bands = members.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    in_order = Window.partitionBy("band").orderBy("end")
     ends = (
-        members.groupBy("band")
-        .agg(
-            F.min(member).alias("low"), F.max(member).alias("high"),
-            F.min("component").alias("one"), F.max("component").alias("other"),
-        )
-        .where("one < other")
-        .select("band", F.array("low", "high").alias("ends"))
+        chosen.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= compared)
+        .join(mixed_bands.select("band"), "band", "left_semi")
+        .select("band", F.col("end.key").alias("other_key"), F.col("component").alias("other_component"))
     )
     return (
         members.join(ends, "band")
-        .select("key", "component", F.explode("ends").alias("end"))
-        .where("component != end.component")
-        .select(F.least("key", "end.key").alias("a"), F.greatest("key", "end.key").alias("b"))
+        .where("component != other_component")
+        .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
         .distinct()
     )
 
@@ -174,22 +176,22 @@ def _candidates(members: DataFrame) -> DataFrame:
 def _text_components(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Rows (node, component) for the texts that are linked to others.
 
-    Each pass compares every text with two of each band: first with those that
-    meet the most and the fewest texts, then with two in a new pseudo-random
-    order, as long as a band holds several components and the pass before
-    found a link.  A pass compares at most two pairs for each text and band,
-    however large the band is.
+    The first pass compares every text with the two of each band that meet the
+    most others.  The next ones compare it with one text of each of eight other
+    components in its band, picked anew in every band and pass, until a pass
+    finds no link.  The number of pairs grows with the number of texts, however
+    large a band is.
     """
     meetings = saved(_meetings(texts), "near-duplicate-bands")
     bags = docs.select(_text_key(F.col("text")).alias("key"), shingle_bag("text").alias("bag"))
     bags = bags.join(meetings.select("key").distinct(), "key").groupBy("key").agg(F.first("bag").alias("bag"))
     bags = saved(bags, "near-duplicate-bags")
-    members = meetings.select("key", "band", F.col("key").alias("component"), F.col("met").alias("place"))
+    candidates = _candidates(meetings.select("key", "band", F.col("key").alias("component"), (-F.col("met")).alias("place")), 2)
     known = None
     turn = 0
     while True:
         links = saved(
-            _candidates(members)
+            candidates
             .join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b")
             .where(bag_similarity("bag_a", "bag_b") >= similarity)
@@ -198,11 +200,12 @@ def _text_components(texts: DataFrame, docs: DataFrame, similarity: float) -> Da
         )
         if known is not None and links.isEmpty():
             return known
-        known = connected_components(links if known is None else links.union(known))
+        known = saved(connected_components(links if known is None else links.union(known)), "near-duplicate-components")
         turn += 1
         members = meetings.join(known.withColumnRenamed("node", "key"), "key", "left").select(
-            "key", "band", F.coalesce("component", "key").alias("component"), F.xxhash64("key", F.lit(turn)).alias("place")
+            "key", "band", F.coalesce("component", "key").alias("component"), F.xxhash64("key", "band", F.lit(turn)).alias("place")
         )
+        candidates = _candidates(members, OTHER_COMPONENTS)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
