@@ -30,7 +30,7 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 4
 #: Components of a band that each text is compared with in one pass.
-OTHER_COMPONENTS = 8
+OTHER_COMPONENTS = 4
 #: Small enough for numpy to reuse its memory from one part to the next.
 _PART_CHARACTERS = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -151,42 +151,65 @@ def _meetings(texts: DataFrame) -> DataFrame:
     return shared.join(shared.groupBy("key").agg(F.sum("n").alias("met")), "key").select("key", "band", "met")
 
 
-def _candidates(members: DataFrame, compared: int) -> DataFrame:
-    """Pairs (a, b) of each text with one text of ``compared`` other components of each of its bands.
+def _pairs_with_hubs(meetings: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with the one text of all its bands that meets the most others."""
+    hub = F.struct((-F.col("met")).alias("place"), F.col("key").alias("key"))
+    hubs = meetings.groupBy("band").agg(F.min(hub).alias("hub"))
+    of_text = meetings.join(hubs, "band").groupBy("key").agg(F.min("hub").alias("hub")).where("key != hub.key")
+    return of_text.select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct()
 
-    ``members`` has the columns key, band, component and place; the smallest
-    places in a band are compared with.  Bands inside one component have no pairs.
+
+def _pairs_between_components(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each text with one text of each of several other components of its bands.
+
+    ``members`` has the columns key, band and component.  The components that
+    come first in an order of this ``turn`` are compared with.  Bands inside
+    one component have no pairs.
     """
-    chosen = members.groupBy("band", "component").agg(F.min(F.struct("place", "key")).alias("end"))
-    mixed_bands = members.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-    in_order = Window.partitionBy("band").orderBy("end")
+    parts = members.groupBy("band", "component").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key")).alias("end"))
+    mixed_bands = parts.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    in_order = Window.partitionBy("band").orderBy(F.xxhash64("component", F.lit(turn)), "component")
     ends = (
-        chosen.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= compared)
-        .join(mixed_bands.select("band"), "band", "left_semi")
+        parts.withColumn("nth", F.row_number().over(in_order)).where(F.col("nth") <= OTHER_COMPONENTS)
+        .join(mixed_bands, "band", "left_semi")
         .select("band", F.col("end.key").alias("other_key"), F.col("component").alias("other_component"))
     )
     return (
         members.join(ends, "band")
         .where("component != other_component")
+        .groupBy("key", "other_component").agg(F.min("other_key").alias("other_key"))
         .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
         .distinct()
     )
 
 
+def _joint_bands(bands: Column, turn: int) -> Column:
+    """The bands in the first turn, then each band together with another one, which is at a new distance in every turn.
+
+    Near copies agree in many bands, so they also share joint ones; unlike
+    texts that crowd one band because of a common passage part there.
+    """
+    if turn == 1:
+        return bands
+    apart = (turn - 2) % (BANDS - 1) + 1
+    return F.transform(bands, lambda band, i: F.xxhash64(band, F.get(bands, (i + apart) % BANDS)))
+
+
 def _text_components(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Rows (node, component) for the texts that are linked to others.
 
-    The first pass compares every text with the two of each band that meet the
-    most others.  The next ones compare it with one text of each of eight other
-    components in its band, picked anew in every band and pass, until a pass
-    finds no link.  The number of pairs grows with the number of texts, however
+    The first pass compares every text with the one it shares a band with that
+    meets the most others.  The next ones compare it with texts of other
+    components in its bands, then in its joint bands, until a pass finds no
+    link.  The number of pairs grows with the number of texts, however
     large a band is.
     """
     meetings = saved(_meetings(texts), "near-duplicate-bands")
     bags = docs.select(_text_key(F.col("text")).alias("key"), shingle_bag("text").alias("bag"))
     bags = bags.join(meetings.select("key").distinct(), "key").groupBy("key").agg(F.first("bag").alias("bag"))
     bags = saved(bags, "near-duplicate-bags")
-    candidates = _candidates(meetings.select("key", "band", F.col("key").alias("component"), (-F.col("met")).alias("place")), 2)
+    grouped = saved(texts.join(meetings.select("key").distinct(), "key", "left_semi"), "near-duplicate-texts")
+    candidates = _pairs_with_hubs(meetings)
     known = None
     turn = 0
     while True:
@@ -198,14 +221,14 @@ def _text_components(texts: DataFrame, docs: DataFrame, similarity: float) -> Da
             .select("a", "b"),
             "near-duplicate-links",
         )
-        if known is not None and links.isEmpty():
+        if turn > 1 and links.isEmpty():
             return known
         known = saved(connected_components(links if known is None else links.union(known)), "near-duplicate-components")
         turn += 1
-        members = meetings.join(known.withColumnRenamed("node", "key"), "key", "left").select(
-            "key", "band", F.coalesce("component", "key").alias("component"), F.xxhash64("key", "band", F.lit(turn)).alias("place")
+        members = grouped.join(known.withColumnRenamed("node", "key"), "key", "left").select(
+            "key", F.coalesce("component", "key").alias("component"), F.explode(_joint_bands(F.col("bands"), turn)).alias("band")
         )
-        candidates = _candidates(members, OTHER_COMPONENTS)
+        candidates = _pairs_between_components(members, turn)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
