@@ -236,7 +236,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     ``class_id`` is the smallest doc_id of the documents that are linked by
     equal texts or by similarities of ``similarity`` or more.  Equal texts are
-    compared once.  A text of fewer than five words is one shingle; texts
+    compared once.  A link can be missed where many unlike texts share the
+    same bands.  A text of fewer than five words is one shingle; texts
     without words (null counts as empty) are in a class only with equal ones.
     ``first_of_class`` is true for the document that stands for its class;
     rows equal in doc_id and text all have it or not.  Null ids count as
