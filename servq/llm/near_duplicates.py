@@ -4,8 +4,8 @@ A document is a bag of five-word shingles.  Each shingle runs Poisson
 processes over its weight range, cut at powers of two; the earliest point in
 each of a number of slots is the signature.  Two signatures agree in a slot
 with the probability of the bags' weighted Jaccard similarity.  Documents that
-agree in a whole band of slots are compared exactly, and documents linked by a
-similarity of 0.8 or more form a class.
+agree in a whole band of slots are compared exactly, unless they are linked
+already, and documents linked by a similarity of 0.8 or more form a class.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from servq.llm.components import connected_components
 from servq.llm.tables import hand_over_in_small_batches, saved
@@ -29,10 +28,11 @@ SIMILARITY = 0.8
 #: With 20 bands of 4 slots a pair of similarity 0.8 shares no band once in 40,000 cases.
 BANDS = 20
 BAND_SLOTS = 4
-#: Components of a band that each text is compared with in one pass.
-OTHER_COMPONENTS = 4
+#: Texts of a band are compared in blocks of about so many, two blocks at a time, to bound a task's memory.
+BLOCK_TEXTS = 512
 #: Small enough for numpy to reuse its memory from one part to the next.
 _PART_CHARACTERS = 200_000
+_CODES_AT_ONCE = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,76 +159,98 @@ def _pairs_with_hubs(meetings: DataFrame) -> DataFrame:
     return of_text.select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct()
 
 
-def _pairs_between_components(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each text with one text of each of several other components of its bands.
+def _blocks_to_compare(members: DataFrame) -> DataFrame:
+    """Rows (band, x, y, key) that put all texts of different components of a band together in some pair of blocks (x, y).
 
-    ``members`` has the columns key, band and component.  The components that
-    come first in an order of this ``turn`` are compared with.  Bands inside
-    one component have no pairs.
+    ``members`` has the columns key, band and component.  Bands inside one
+    component are left out, and of bands with the same texts all but one.  A
+    component that fills blocks has its own, which do not meet each other.
     """
-    parts = members.groupBy("band", "component").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key")).alias("end"))
-    mixed_bands = parts.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    in_order = Window.partitionBy("band").orderBy(F.xxhash64("component", F.lit(turn)), "component")
-    ends = (
-        parts.withColumn("nth", F.row_number().over(in_order)).where(F.col("nth") <= OTHER_COMPONENTS)
-        .join(mixed_bands, "band", "left_semi")
-        .select("band", F.col("end.key").alias("other_key"), F.col("component").alias("other_component"))
+    bands = (
+        members.groupBy("band")
+        .agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("texts"))
+        .where("one != other").groupBy("n", "texts").agg(F.min("band").alias("band"))
     )
-    return (
-        members.join(ends, "band")
-        .where("component != other_component")
-        .groupBy("key", "other_component").agg(F.min("other_key").alias("other_key"))
-        .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
-        .distinct()
+    members = members.join(bands.select("band"), "band")
+    own = F.when(F.count("*") >= BLOCK_TEXTS, F.col("component")).otherwise(F.lit(b""))
+    owners = members.groupBy("band", "component").agg(F.count("*").alias("n"), own.alias("owner"))
+    parts = owners.groupBy("band", "owner").agg(F.ceil(F.sum("n") / BLOCK_TEXTS).cast("int").alias("parts"))
+    placed = members.join(owners.drop("n"), ["band", "component"]).join(parts, ["band", "owner"]).select(
+        "band", "key", F.struct("owner", F.pmod(F.xxhash64("key"), "parts").cast("int").alias("part")).alias("block")
     )
+    blocks = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "band", F.struct("owner", "part").alias("x"), ((F.col("owner") == b"") & (F.col("parts") == 1)).alias("alone")
+    )
+    pairs = blocks.join(blocks.select("band", F.col("x").alias("y")), "band").where(
+        "x < y and (x.owner != y.owner or x.owner = X'') or x = y and alone"
+    )
+    ends = pairs.select("band", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    return placed.join(ends, ["band", "block"]).select("band", "x", "y", "key")
+
+
+def linked_bags(bags: list[bytes], similarity: float) -> np.ndarray:
+    """For each bag the first one that it is linked to, directly or through others, by weighted Jaccard similarities."""
+    sizes = np.array([len(bag) // 4 for bag in bags])
+    codes, at, n = np.unique(np.frombuffer(b"".join(bags), "<u4"), return_inverse=True, return_counts=True)
+    bag = np.repeat(np.arange(len(bags)), sizes)
+    shared = n[at] > 1
+    bag, at = bag[shared], (np.cumsum(n > 1) - 1)[at[shared]]
+    by = np.argsort(at, kind="stable")
+    bag, at = bag[by], at[by]
+    common = np.zeros((len(bags), len(bags)), np.float32)
+    for begin in range(0, int((n > 1).sum()), _CODES_AT_ONCE):
+        a, b = np.searchsorted(at, [begin, begin + _CODES_AT_ONCE])
+        holds = np.zeros((len(bags), min(_CODES_AT_ONCE, at[-1] + 1 - begin)), np.float32)
+        holds[bag[a:b], at[a:b] - begin] = 1
+        common += holds @ holds.T
+    common = common.astype(float)
+    linked = common / (sizes[:, None] + sizes - common) >= similarity
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(bags))
+    while True:
+        then = np.where(linked, first, len(bags)).min(1)
+        if (then == first).all():
+            return first
+        first = then
 
 
-def _joint_bands(bands: Column, turn: int) -> Column:
-    """The bands in the first turn, then each band together with another one, which is at a new distance in every turn.
+def _links_in_bands(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all texts of common bands whose similarity reaches ``similarity``."""
+    def compare(block: pa.Table) -> pa.Table:
+        first = linked_bags(block["bag"].to_pylist(), similarity)
+        moved = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"a": block["key"].take(moved), "b": block["key"].take(first[moved])})
 
-    Near copies agree in many bands, so they also share joint ones; unlike
-    texts that crowd one band because of a common passage part there.
-    """
-    if turn == 1:
-        return bands
-    apart = (turn - 2) % (BANDS - 1) + 1
-    return F.transform(bands, lambda band, i: F.xxhash64(band, F.get(bands, (i + apart) % BANDS)))
+    blocks = _blocks_to_compare(members).join(bags, "key")
+    return blocks.groupBy("band", "x", "y").applyInArrow(compare, "a binary, b binary").distinct()
 
 
 def _text_components(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Rows (node, component) for the texts that are linked to others.
 
-    The first pass compares every text with the one it shares a band with that
-    meets the most others.  The next ones compare it with texts of other
-    components in its bands, then in its joint bands, until a pass finds no
-    link.  The number of pairs grows with the number of texts, however
-    large a band is.
+    Every text is first compared with the one it shares a band with that meets
+    the most others, which links most copies at little cost.  Then all texts
+    of a band that are still in different components are compared.
     """
     meetings = saved(_meetings(texts), "near-duplicate-bands")
     bags = docs.select(_text_key(F.col("text")).alias("key"), shingle_bag("text").alias("bag"))
     bags = bags.join(meetings.select("key").distinct(), "key").groupBy("key").agg(F.first("bag").alias("bag"))
     bags = saved(bags, "near-duplicate-bags")
-    grouped = saved(texts.join(meetings.select("key").distinct(), "key", "left_semi"), "near-duplicate-texts")
-    candidates = _pairs_with_hubs(meetings)
-    known = None
-    turn = 0
-    while True:
-        links = saved(
-            candidates
-            .join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .where(bag_similarity("bag_a", "bag_b") >= similarity)
-            .select("a", "b"),
-            "near-duplicate-links",
-        )
-        if turn > 1 and links.isEmpty():
-            return known
-        known = saved(connected_components(links if known is None else links.union(known)), "near-duplicate-components")
-        turn += 1
-        members = grouped.join(known.withColumnRenamed("node", "key"), "key", "left").select(
-            "key", F.coalesce("component", "key").alias("component"), F.explode(_joint_bands(F.col("bands"), turn)).alias("band")
-        )
-        candidates = _pairs_between_components(members, turn)
+    links = saved(
+        _pairs_with_hubs(meetings)
+        .join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
+        .join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b")
+        .where(bag_similarity("bag_a", "bag_b") >= similarity)
+        .select("a", "b"),
+        "near-duplicate-links",
+    )
+    known = saved(connected_components(links), "near-duplicate-components")
+    members = saved(
+        meetings.join(known.withColumnRenamed("node", "key"), "key", "left")
+        .select("key", "band", F.coalesce("component", "key").alias("component")),
+        "near-duplicate-members",
+    )
+    return connected_components(_links_in_bands(members, bags, similarity).union(known))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -236,8 +258,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     ``class_id`` is the smallest doc_id of the documents that are linked by
     equal texts or by similarities of ``similarity`` or more.  Equal texts are
-    compared once.  A link can be missed where many unlike texts share the
-    same bands.  A text of fewer than five words is one shingle; texts
+    compared once.  All texts that share a band and are not linked otherwise
+    are compared, however many a band has.  A text of fewer than five words is one shingle; texts
     without words (null counts as empty) are in a class only with equal ones.
     ``first_of_class`` is true for the document that stands for its class;
     rows equal in doc_id and text all have it or not.  Null ids count as

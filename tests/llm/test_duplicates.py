@@ -108,6 +108,30 @@ def test_copies_that_are_alike_only_through_their_original_form_one_class(spark)
     assert {r.doc_id: r.class_id for r in found} == classes
 
 
+def test_near_copies_are_found_among_many_unlike_texts_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)  # so that bands have several blocks
+    rng = random.Random(8)
+    passage = sentence(rng, 150)
+    texts = [f"{passage} {sentence(rng, 75)}" for _ in range(300)]
+    chains = []
+    for i in range(0, 300, 10):  # a copy with a new end, and a copy of that with a new beginning
+        words = texts[i].split()
+        copy = words[:-18] + sentence(rng, 18).split()
+        chains.append((i, len(texts), len(texts) + 1))
+        texts += [" ".join(copy), " ".join(sentence(rng, 18).split() + copy[18:])]
+    bags = [_bag(t) for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            common = sum((bags[i] & bags[j]).values())
+            if common >= 0.8 * (sum(bags[i].values()) + sum(bags[j].values()) - common):
+                old, new = sorted((root[i], root[j]), reverse=True)
+                root = [new if r == old else r for r in root]
+    assert all(root[a] == root[b] == root[c] for a, b, c in chains) and len(set(root)) == 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == dict(enumerate(root))
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     common = np.repeat(rng.integers(0, 2**63, 300, dtype=np.uint64), rng.integers(1, 9, 300))
