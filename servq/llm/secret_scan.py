@@ -31,10 +31,19 @@ ENCODINGS = (
     ("base32", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (26,)),
     (
         "base64",
-        r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$",
+        r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/=_-]+$",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
         (26, 52),
     ),
+    # Other tokens of digits and letters of one case; what separates these is not tested, and 20 must be left.
+    (
+        "base36 lower", r"^(?=.*[0-9])(?=.*[a-z])(?:[+/=_-]*+[a-z0-9]){20}[a-z0-9+/=_-]*$",
+        "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", (10,),
+    ),
+    (
+        "base36 upper", r"^(?=.*[0-9])(?=.*[A-Z])(?:[+/=_-]*+[A-Z0-9]){20}[A-Z0-9+/=_-]*$",
+        "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", (10,),
+    ),
 )
 #: Tokens are compared with others of their encoding in these bands of length.
 LENGTH_BANDS = (32, 64, 128)
@@ -83,7 +92,7 @@ def randomness_p(token: Column, alphabet: str, kinds_at: tuple[int, ...]) -> Col
     m = len(alphabet)
     sizes = [b - a for a, b in zip((0, *kinds_at), (*kinds_at, m))]
     change = 1 - sum((k / m) ** 2 for k in sizes)
-    written = F.rtrim(F.translate(token, "=", " ")) if m > 16 else F.upper(token)
+    written = F.upper(F.translate(token, "=+/_-", "")) if m in (16, 36) else F.translate(token, "=", "")
     symbols = F.transform(
         F.split(F.translate(written, "-_", "+/"), ""), lambda c: F.instr(F.lit(alphabet), c).cast("double") - 1
     )

@@ -60,6 +60,16 @@ def test_secrets_of_known_forms_and_random_tokens(spark):
     assert found == {1: "assign:2:19", 2: "access:3:23,hex:29:53", 3: "random:4:52", 4: "", 5: ""}
 
 
+def test_random_tokens_of_one_case_are_secrets(spark):
+    rng = random.Random(4)
+    draw = lambda letters: "".join(rng.choice(letters + string.digits) for _ in range(48))
+    lower, upper, mixed = (draw(x) for x in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters))  # made up for the test
+    texts = [lower, upper, f"{lower[:24]}-{lower[24:]}", f"id={mixed}", "a1" + "-" * 40, "the-history-of-the-seven-streets-in-the-street-there-1"]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r.s for r in found.select("doc_id", secret_scan.as_text(F.col("spans")).alias("s")).collect()}
+    assert spans == {0: "random:0:48", 1: "random:0:48", 2: "random:0:49", 3: "random:0:51", 4: "", 5: ""}
+
+
 def test_secrets_of_odd_and_no_rows(odd_docs, no_docs):
     assert secret_scan.find_secrets(odd_docs).count() == odd_docs.count()
     assert secret_scan.find_secrets(no_docs).count() == 0
