@@ -22,7 +22,7 @@ def _windows(lines: Column) -> Column:
         i.alias("line"),
         F.xxhash64(*[at(i, k) for k in range(WINDOW_LINES)]).alias("hash"),
         F.hash(*[at(i, k) for k in range(WINDOW_LINES)]).alias("check"),
-        (F.length(F.trim(F.concat(*[at(i, k) for k in range(WINDOW_LINES)]))) > 0).alias("shows"),
+        F.concat(*[at(i, k) for k in range(WINDOW_LINES)]).rlike(r"\S").alias("shows"),
     )
     every = F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW_LINES), window)
     return F.when(F.size(lines) >= WINDOW_LINES, F.filter(every, lambda w: w["shows"]))

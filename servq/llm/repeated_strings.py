@@ -9,7 +9,9 @@ value by then share at least that much.
 A corpus is too large for one transform.  Every string of the minimum length
 has an anchor, the range in it whose hash is smallest.  Equal strings have
 equal anchors, so strings are dealt to transforms by their anchors' hashes,
-and text around anchors that occur once in the corpus is left out.
+and text around anchors that occur once in the corpus is left out.  Where a
+phrase is so common that the text around it would be too much for one task,
+its strings are dealt by a second anchor too, which lies outside the first.
 """
 
 from __future__ import annotations
@@ -23,16 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servq.llm.tables import hand_over_in_small_batches
+from servq.llm.shares import deal, joined, parts, spread
+from servq.llm.tables import hand_over_in_small_batches, saved
 from servq.llm.text_hashing import RangeHashes, mixed, texts_as_bytes
 
 MIN_BYTES = 100
 ANCHOR_BYTES = 40
+SECOND_ANCHOR_BYTES = 20
+#: Strings of an anchor with about so much text around it are dealt by a second one.  There is at most one
+#: such anchor for so much text, so their list, which all tasks get, takes a millionth of the corpus or less.
+HOT_BYTES = 8 << 20
 #: The corpus is dealt to shares of about so much text; the text around repeated anchors is a part of that.
 _SHARE_BYTES = 24 << 20
 #: Text for one transform; more only if one anchor has more.
 _TRANSFORM_BYTES = 3 << 20
-_PART_CHARACTERS = 3 << 20
 _NO_ID = -(2**63)
 _POSITION = np.uint64(2**31 - 1)
 
@@ -114,16 +120,16 @@ def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """All strings of the minimum length in the texts of ``data``, neighbours with an equal anchor together.
 
-    Returns for each run the anchor's hash, the text's index, where the run's
-    first string starts in ``data``, and where its last one ends.
+    Returns for each run the anchor's hash and place in ``data``, the text's
+    index, where the run's first string starts, and where its last one ends.
     """
     anchors = MIN_BYTES - ANCHOR_BYTES + 1
     none = np.zeros(0, np.int64)
     if len(data) < MIN_BYTES:
-        return none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none, none, none, none
     hashes = RangeHashes(data).of_every(ANCHOR_BYTES)
     # Hash first, then position: the leftmost of equal anchors counts, and each place has runs of its own.
     least, span = (hashes & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64), 1
@@ -135,76 +141,88 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     text = np.searchsorted(offsets, begins, "right") - 1
     ends = np.minimum(np.append(begins[1:], n) + MIN_BYTES - 1, offsets[text + 1])
     whole = ends - begins >= MIN_BYTES
-    return hashes[least[begins[whole]] & _POSITION], text[whole], begins[whole], ends[whole]
+    at = (least[begins[whole]] & _POSITION).astype(np.int64)
+    return hashes[at], at, text[whole], begins[whole], ends[whole]
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of about three million characters of text (column ``text``)."""
-    for batch in batches:
-        sizes = np.cumsum(batch["text"].cast(pa.large_string()).fill_null("").to_pandas().str.len().to_numpy())
-        cuts = np.searchsorted(sizes, np.arange(0, (sizes[-1] if len(sizes) else 0) + 1, _PART_CHARACTERS))
-        for a, b in zip(cuts, [*cuts[1:], len(batch)]):
-            if b > a:
-                yield batch.slice(a, b - a)
+def runs_by_second_anchor(data: np.ndarray, at: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs with anchors at ``at`` again, cut where the second anchor changes.
 
-
-def _dealt(share: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each share with its part of every column, as bytes."""
-    by = np.argsort(share, kind="stable")
-    shares, first = np.unique(share[by], return_index=True)
-    cuts = [*first, len(by)]
-    packed = {name: values[by] for name, values in columns.items()}
-    return pa.record_batch({
-        "share": pa.array(shares, pa.int32()),
-        **{name: pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for name, v in packed.items()},
-    })
-
-
-def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    That is the range outside the first anchor with the smallest hash.
+    Returns its hash, the index of the run that each new one is a part of, and
+    the new begins and ends.
+    """
+    found = []
+    strings = MIN_BYTES - ANCHOR_BYTES + 1
+    for a in range(0, len(at), 1000):
+        some = slice(a, a + 1000)
+        reach = begins[some, None] + np.arange(strings + MIN_BYTES - SECOND_ANCHOR_BYTES)
+        inside = reach + SECOND_ANCHOR_BYTES <= ends[some, None]
+        window = data[np.minimum(reach[:, :, None] + np.arange(SECOND_ANCHOR_BYTES), len(data) - 1)]
+        hashes = RangeHashes(window.reshape(-1)).of(*(SECOND_ANCHOR_BYTES * (np.arange(reach.size) + k) for k in (0, 1)))
+        outside = (reach + SECOND_ANCHOR_BYTES <= at[some, None]) | (reach >= at[some, None] + ANCHOR_BYTES)
+        hashes = np.where(inside & outside, hashes.reshape(reach.shape), np.uint64(2**64 - 1))
+        second = np.stack([hashes[:, t : t + MIN_BYTES - SECOND_ANCHOR_BYTES + 1].min(1) for t in range(strings)], 1)
+        there = begins[some, None] + np.arange(strings) + MIN_BYTES <= ends[some, None]
+        new = there.copy()
+        new[:, 1:] &= second[:, 1:] != second[:, :-1]
+        run, first = np.nonzero(new)
+        begin = begins[some][run] + first
+        last = np.append(run[1:] != run[:-1], True)
+        end = np.where(last, ends[some][run], np.append(begin[1:], 0) + MIN_BYTES - 1)
+        found.append((second[run, first], run + a, begin, end))
+    return tuple(np.concatenate(c) for c in zip(*found))
 
 
 def _repeated_anchors(docs: DataFrame, shares: int) -> DataFrame:
-    """(id, start) of every run whose anchor occurs more than once in the corpus.
+    """(id, start) of every run whose anchor occurs more than once in the corpus, and ``hot``, once for each hot anchor.
 
     Of the runs of one part of the input with the same anchor only one is sent
     to the anchor's share; the others are known to repeat and go anywhere, so
     a passage that a third of all documents hold does not gather in one task.
     """
+    hot_bytes = HOT_BYTES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
+        for part in parts(batches):
             data, offsets = texts_as_bytes(part["text"])
-            anchor, text, begins, _ = anchored_runs(data, offsets)
+            anchor, _, text, begins, _ = anchored_runs(data, offsets)
             by = np.argsort(anchor, kind="stable")
             again = np.zeros(len(by), bool)
             again[1:] = anchor[by[1:]] == anchor[by[:-1]]
+            firsts = np.flatnonzero(~again)
+            magnitude = np.zeros(len(by), np.uint8)  # how often the anchor occurs here, as a power of two
+            magnitude[firsts] = np.log2(np.diff(np.append(firsts, len(by))))
             repeats = again.copy()
             repeats[:-1] |= again[1:]
             by_text = np.argsort(by)  # back in text order, where neighbours compress well
-            again, repeats = again[by_text], repeats[by_text]
+            again, repeats, magnitude = again[by_text], repeats[by_text], magnitude[by_text]
             start = (begins - offsets[text]).astype(np.int32)
             share = np.where(again, mixed(begins.astype(np.uint64)), anchor >> np.uint64(20)) % np.uint64(shares)
-            state = again.astype(np.uint8) * 2 + repeats
+            state = magnitude * 4 + again.astype(np.uint8) * 2 + repeats
             ids = part["id"].to_numpy()[text]
-            yield _dealt(share.astype(np.int32), {"anchor": anchor, "id": ids, "start": start, "state": state})
+            yield deal(share.astype(np.int32), {"anchor": anchor, "id": ids, "start": start, "state": state})
 
     def find(share: pa.Table) -> pa.Table:
-        anchor, state = _joined(share["anchor"], np.uint64), _joined(share["state"], np.uint8)
+        anchor, state = joined(share["anchor"], np.uint64), joined(share["state"], np.uint8)
         by = np.argsort(anchor)
-        sent = by[state[by] < 2]
+        sent = by[state[by] & 2 == 0]
         same = anchor[sent[1:]] == anchor[sent[:-1]]
-        repeats = state > 0
+        repeats = state & 3 > 0
         repeats[sent[1:][same]] = True
         repeats[sent[:-1][same]] = True
-        return pa.table({"id": _joined(share["id"], np.int64)[repeats], "start": _joined(share["start"], np.int32)[repeats]})
+        firsts = np.flatnonzero(np.append(True, ~same)[: len(sent)])
+        times = np.add.reduceat(np.exp2(state[sent] >> 2), firsts) if len(sent) else np.zeros(0)
+        hot = anchor[sent[firsts[times * MIN_BYTES >= hot_bytes]]].view(np.int64)
+        n = int(repeats.sum())
+        return pa.table({
+            "id": pa.array(np.append(joined(share["id"], np.int64)[repeats], np.zeros(len(hot), np.int64))),
+            "start": pa.array(np.append(joined(share["start"], np.int32)[repeats], np.zeros(len(hot), np.int32))),
+            "hot": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(hot)]),
+        })
 
     dealt = docs.select("id", "text").mapInArrow(run, "share int, anchor binary, id binary, start binary, state binary")
-    return dealt.groupBy("share").applyInArrow(find, "id long, start int")
-
-
-def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of ranges, one range after the other."""
-    return np.repeat(begins - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
+    return dealt.groupBy("share").applyInArrow(find, "id long, start int, hot long")
 
 
 def _after_first(content: np.ndarray, place: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +243,7 @@ def _repeats_in(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     offsets = np.concatenate([[0], np.cumsum(sizes + 1)])
     marked = np.zeros(offsets[-1], np.uint8)  # each piece ends with a 0, which no text contains after adding 1
-    marked[_spread(offsets[:-1], sizes)] = text + 1  # UTF-8 has no byte 255
+    marked[spread(offsets[:-1], sizes)] = text + 1  # UTF-8 has no byte 255
     order, shared = common_prefix_classes(marked)
     classes = np.flatnonzero(~shared)
     earliest = np.minimum.reduceat(order, classes)
@@ -241,30 +259,38 @@ def _repeats_in(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     return piece, first - offsets[piece], last + MIN_BYTES - offsets[piece]
 
 
-def _covered(docs: DataFrame, starts: DataFrame, shares: int) -> DataFrame:
+def _covered(docs: DataFrame, starts: DataFrame, hot: np.ndarray, shares: int) -> DataFrame:
     """Ranges (id, text_hash, begin, end) of the documents that repeat an earlier place.
 
-    Text around repeated anchors is dealt by anchor.  Equal pieces are sent
+    Text around repeated anchors is dealt by anchor, around ``hot`` ones by both anchors.  Equal pieces are sent
     once from each part of the input, as all but the first are covered whole.
     """
+    hot_anchors = docs.sparkSession.sparkContext.broadcast(np.sort(hot.view(np.uint64)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
+        for part in parts(batches):
             data, offsets = texts_as_bytes(part["text"])
-            anchor, text, begins, ends = anchored_runs(data, offsets)
+            anchor, at, text, begins, ends = anchored_runs(data, offsets)
             wanted = part["starts"].combine_chunks() if isinstance(part["starts"], pa.ChunkedArray) else part["starts"]
             of = np.repeat(np.arange(len(part)), wanted.value_lengths().fill_null(0).to_numpy())
             chosen = np.isin(begins, offsets[of] + wanted.flatten().to_numpy())
-            anchor, text, begins, ends = anchor[chosen], text[chosen], begins[chosen], ends[chosen]
+            anchor, at, text, begins, ends = (x[chosen] for x in (anchor, at, text, begins, ends))
+            is_hot = np.isin(anchor, hot_anchors.value)
+            if is_hot.any():
+                second, run, begin, end = runs_by_second_anchor(data, at[is_hot], begins[is_hot], ends[is_hot])
+                both = mixed(anchor[is_hot][run] ^ second)
+                anchor, text = np.append(anchor[~is_hot], both), np.append(text[~is_hot], text[is_hot][run])
+                begins, ends = np.append(begins[~is_hot], begin), np.append(ends[~is_hot], end)
             ids, hashes = part["id"].to_numpy()[text], part["text_hash"].to_numpy()[text]
             start = (begins - offsets[text]).astype(np.int32)
             later, _ = _after_first(RangeHashes(data).of(begins, ends), [ids, hashes, start])
             share = (np.where(later, mixed(begins.astype(np.uint64)), anchor >> np.uint64(20)) % np.uint64(shares)).astype(np.int32)
             size = (ends - begins).astype(np.int32)
-            out = _dealt(share, {"anchor": anchor, "id": ids, "text_hash": hashes, "start": start, "size": size, "later": later})
+            out = deal(share, {"anchor": anchor, "id": ids, "text_hash": hashes, "start": start, "size": size, "later": later})
             by = np.argsort(share, kind="stable")
             by = by[~later[by]]
             cuts = np.searchsorted(share[by], out["share"].to_numpy())
-            pieces = [data[_spread(begins[by[a:b]], size[by[a:b]])].tobytes() for a, b in zip(cuts, [*cuts[1:], len(by)])]
+            pieces = [data[spread(begins[by[a:b]], size[by[a:b]])].tobytes() for a, b in zip(cuts, [*cuts[1:], len(by)])]
             lengths = pa.array([len(p) for p in pieces], pa.int64())
             yield pa.record_batch(
                 [*out.columns, pa.array([pa.compress(p, "zstd", asbytes=True) for p in pieces], pa.binary()), lengths],
@@ -272,11 +298,11 @@ def _covered(docs: DataFrame, starts: DataFrame, shares: int) -> DataFrame:
             )
 
     def compare(share: pa.Table) -> pa.Table:
-        ids, hashes = _joined(share["id"], np.int64), _joined(share["text_hash"], np.int64)
-        start, size, later = _joined(share["start"], np.int32), _joined(share["size"], np.int32), _joined(share["later"], bool)
+        ids, hashes = joined(share["id"], np.int64), joined(share["text_hash"], np.int64)
+        start, size, later = joined(share["start"], np.int32), joined(share["size"], np.int32), joined(share["later"], bool)
         found = [(ids[later], hashes[later], start[later], (start + size)[later])]
         ids, hashes, start, size = ids[~later], hashes[~later], start[~later].astype(np.int64), size[~later].astype(np.int64)
-        anchor = _joined(share["anchor"], np.uint64)[~later]
+        anchor = joined(share["anchor"], np.uint64)[~later]
         text = np.frombuffer(b"".join(
             pa.decompress(p, n, "zstd", asbytes=True) if n else b""
             for p, n in zip(share["pieces"].to_pylist(), share["pieces_size"].to_pylist())
@@ -292,7 +318,7 @@ def _covered(docs: DataFrame, starts: DataFrame, shares: int) -> DataFrame:
         for a, b in _groups(size[distinct], _TRANSFORM_BYTES, anchor[distinct]):
             some = distinct[a:b]
             some = some[np.lexsort((start[some], hashes[some], ids[some]))]
-            piece, begin, end = _repeats_in(text[_spread(begins[some], size[some])], size[some])
+            piece, begin, end = _repeats_in(text[spread(begins[some], size[some])], size[some])
             piece = some[piece]
             found.append((ids[piece], hashes[piece], start[piece] + begin, start[piece] + end))
         columns = [np.concatenate(c) for c in zip(*found)]
@@ -356,8 +382,10 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     )
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = 1 + total // _SHARE_BYTES
-    starts = _repeated_anchors(docs, shares).groupBy("id").agg(F.collect_list("start").alias("starts"))
-    covered = _covered(docs, starts, shares).groupBy("id").agg(F.collect_list(F.struct("text_hash", "begin", "end")).alias("ranges"))
+    anchors = saved(_repeated_anchors(docs, shares), "repeated-anchors")
+    hot = np.array([r["hot"] for r in anchors.select("hot").where("hot is not null").collect()], np.int64)
+    starts = anchors.where("hot is null").groupBy("id").agg(F.collect_list("start").alias("starts"))
+    covered = _covered(docs, starts, hot, shares).groupBy("id").agg(F.collect_list(F.struct("text_hash", "begin", "end")).alias("ranges"))
     own = F.filter("ranges", lambda r: r["text_hash"] == F.col("text_hash"))
     return (
         docs.join(covered, "id", "left")

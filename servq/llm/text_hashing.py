@@ -39,13 +39,14 @@ def texts_as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RangeHashes:
-    """Hashes of byte ranges of ``data``; equal bytes have equal hashes in any batch."""
+    """Hashes of ranges of ``data``, bytes or 64-bit hashes; equal ranges have equal hashes in any batch."""
 
     def __init__(self, data: np.ndarray):
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
         self._powers = np.cumprod(np.full(len(data) + 1, _INVERSE, np.uint64))
         up = np.cumprod(np.full(len(data), _BASE, np.uint64))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up, out=self._sums[1:])
+        np.cumsum(values * up, out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._powers[starts])
@@ -55,12 +56,8 @@ class RangeHashes:
         return mixed((self._sums[length:] - self._sums[:-length]) * self._powers[: len(self._sums) - length])
 
 
-def word_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every ``words`` consecutive words, text after text, and the n + 1 offsets.
-
-    Words are runs of bytes other than ASCII white space.  A text with fewer
-    words is one shingle; a text without words has none.
-    """
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, text after text, and the n + 1 offsets; words are runs of bytes other than ASCII white space."""
     data, offsets = texts_as_bytes(texts)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = ~_SPACE[data]
@@ -71,9 +68,16 @@ def word_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     joined = np.unique(joined[(inside[joined] == 1) & (inside[joined + 1] == 1)])
     starts = np.sort(np.concatenate([np.flatnonzero(edges == 1), joined]))
     ends = np.sort(np.concatenate([np.flatnonzero(edges == -1), joined]))
-    hashes = RangeHashes(data).of(starts, ends)
-    first = np.searchsorted(starts, offsets[:-1])
-    n_words = np.searchsorted(starts, offsets[1:]) - first
+    return RangeHashes(data).of(starts, ends), np.searchsorted(starts, offsets)
+
+
+def word_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every ``words`` consecutive words, text after text, and the n + 1 offsets.
+
+    A text with fewer words is one shingle; a text without words has none.
+    """
+    hashes, word_offsets = word_hashes(texts)
+    first, n_words = word_offsets[:-1], np.diff(word_offsets)
     n = np.where(n_words >= words, n_words - words + 1, np.minimum(n_words, 1))
     out_offsets = np.concatenate([[0], np.cumsum(n)])
     at = np.repeat(first - out_offsets[:-1], n) + np.arange(out_offsets[-1])

@@ -35,6 +35,33 @@ def test_repeated_strings_equal_brute_force(spark):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in result} == _without_earlier_strings(rows)
 
 
+def test_strings_around_a_common_phrase_are_split_by_a_second_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "HOT_BYTES", 2000)  # so that a few dozen documents suffice
+    rng = random.Random(7)
+    phrase = sentence(rng, 30)[:60]
+    surroundings = [sentence(rng, 20) for _ in range(40)]
+    rows = [(i, f"{rng.choice(surroundings)} {phrase} {rng.choice(surroundings)}") for i in range(300)]
+    result = repeated_strings.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in result} == _without_earlier_strings(rows)
+
+
+def test_second_anchors_cut_runs_into_small_shares():
+    rng = random.Random(8)
+    phrase = sentence(rng, 30)[:60]
+    texts = [f"{sentence(rng, 30)} {phrase} {sentence(rng, 30)}".encode() for _ in range(300)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    anchor, at, _, begins, ends = repeated_strings.anchored_runs(data, offsets)
+    common, times = np.unique(anchor, return_counts=True)
+    hot = anchor == common[times.argmax()]
+    assert hot.sum() > 150
+    second, run, begin, end = repeated_strings.runs_by_second_anchor(data, at[hot], begins[hot], ends[hot])
+    starts = lambda b, e: sorted(s for x, y in zip(b, e) for s in range(x, y - 99))
+    assert starts(begin, end) == starts(begins[hot], ends[hot])  # the same strings, each once
+    sizes = {k: int((end - begin)[second == k].sum()) for k in set(second.tolist())}
+    assert max(sizes.values()) < 0.4 * (ends - begins)[hot].sum()
+
+
 def test_common_prefixes_equal_sorted_suffixes():
     rng = np.random.default_rng(2)
     for n in range(2, 90):
@@ -61,6 +88,25 @@ def test_repeated_lines_leave_the_first_place(spark):
         1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nb", 4: "\n\n\n\n", 5: "q", 6: "\n\n\n\n", 7: None}
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    lines = ["a", "b", "c", "", " ", "\t", "\r", "d e"]
+    docs = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 12)))) for i in range(200)]
+    seen, expected = set(), {}
+    for doc_id, text in docs:
+        own = text.split("\n")
+        removed = set()
+        for i in range(len(own) - 2):
+            window = tuple(own[i : i + 3])
+            if window in seen:
+                removed |= {i, i + 1, i + 2}
+            if "".join(window).strip():
+                seen.add(window)
+        expected[doc_id] = "\n".join(line for i, line in enumerate(own) if i not in removed)
+    result = line_windows.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in result} == expected
+
+
 def test_repeated_lines_of_odd_and_no_rows(odd_docs, no_docs):
     result = line_windows.remove_repeated_lines(odd_docs)
     assert result.count() == odd_docs.count() and set(odd_docs.columns) <= set(result.columns)
