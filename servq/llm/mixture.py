@@ -32,7 +32,7 @@ def source_targets(
     share: float = 1.5,
     max_repeat: float = 2.0,
 ) -> DataFrame:
-    """Word target per source: adds ``target`` and ``ramp`` to rows of (source, source_size).
+    """Word target per source: adds ``target`` and ``_ramp`` to rows of (source, source_size).
 
     Sources in code-point order, null last, take ``weights`` and ``ramps`` in
     turn.  Together they get ``share`` times all words.  No target passes
@@ -49,7 +49,7 @@ def source_targets(
     filling = Window.orderBy("_full_at", "_turn")
     return (
         ranked.withColumn("_weight", pick(weights))
-        .withColumn("ramp", pick(ramps))
+        .withColumn("_ramp", pick(ramps))
         .withColumn("_cap", F.col("source_size") * max_repeat)
         .withColumn("_full_at", F.col("_cap") / F.col("_weight"))
         .withColumn("_budget", F.sum("source_size").over(everything) * share)
@@ -87,7 +87,8 @@ def plan_mixture(docs: DataFrame, size: Column, max_repeat: float = 2.0, **targe
     document in which that happens counts with the words still needed.
 
     Null ids and sources are values like any other, equal rows are separate
-    documents, and a document without words is never taken.  Input columns
+    documents, and a document without words is never taken, nor is a source
+    that has none.  Input columns
     with the names of added ones are replaced.
     """
     added = ["size", "source_size", "target", "taken", "passes"]
@@ -118,7 +119,7 @@ def plan_mixture(docs: DataFrame, size: Column, max_repeat: float = 2.0, **targe
     start = lambda k: F.col("_start") + F.lit(k) * F.col("source_size")
     words = lambda k: F.greatest(F.lit(0), F.least(F.col("_size"), F.round("target").cast("long") - start(k)))
     passes = F.array(*[
-        F.struct(_position(start(k) / F.col("target"), F.col("ramp")).alias("position"), words(k).alias("words"))
+        F.struct(_position(F.try_divide(start(k), "target"), F.col("_ramp")).alias("position"), words(k).alias("words"))
         for k in range(n_passes)
     ])
     return (

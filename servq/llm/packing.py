@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -30,6 +31,8 @@ LINEAR_COST = 1.0
 QUADRATIC_COST = 1 / 512
 #: How the byte-level vocabulary splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken runs out of stack on very long white space.
+_LONG_BLANK = re.compile(r"(?<!\s)\s{1000}")
 
 Piece = tuple[int, int, int, int, int]  # document, start, length, sequence, offset
 
@@ -46,7 +49,8 @@ class TokenBytes:
 
     The vocabulary is run by tiktoken, which gives the same ids in a quarter
     of the time.  That needs ids in merge order, so another file is refused.
-    Texts that hold a special token's string go through tokenizers itself.
+    Texts that hold a special token's string, or a thousand white-space
+    characters in a row, go through tokenizers itself.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -64,7 +68,7 @@ class TokenBytes:
         self._fast = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def of(self, text: str) -> bytes:
-        if any(s in text for s in self._special):
+        if any(s in text for s in self._special) or _LONG_BLANK.search(text):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self._fast.encode_ordinary(text)).tobytes()
 

@@ -13,9 +13,9 @@ from servq.llm import (
     mixture,
     near_duplicates,
     packing,
+    repeated_passages,
     repeated_strings,
     secret_scan,
-    sketches,
     vector_search,
     warc,
 )
@@ -31,6 +31,12 @@ def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much of it repeats passages of thirteen words of earlier ones, and the hash of what is left."""
+    cleaned = repeated_passages.without_repeated_passages(table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words that a training mix of all sources takes of it, in training order."""
     docs = table(spark, root, "documents").select("doc_id", "source", mixture.count_words(F.col("text")).alias("words"))
@@ -81,11 +87,6 @@ def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
     return line_windows.remove_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
 
 
-def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents and of edited texts, and how alike they are."""
-    return sketches.edited_likeness(table(spark, root, "documents"))
-
-
 def packed_sequences(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences; TOKENIZER_DIR names the default folder."""
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servq.llm.expressions import let
+from servq.llm.expressions import let, running
 from servq.llm.tables import saved
 
 #: Kinds in the order in which spans of equal start are listed.
@@ -56,26 +56,32 @@ def _spans(kind: str, keep=None) -> Column:
     The text between matches (``_<kind>_gaps``) and the matches themselves
     (``_<kind>_hits``) take turns, so their lengths add up to the positions.
     """
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,token:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-
     def placed(both: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            hit = F.get(both["hits"], i)
-            begin = state["at"] + F.length(F.get(both["gaps"], i))
-            end = begin + F.length(hit)
-            span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), hit.alias("token"))
-            grown = F.concat(state["spans"], F.array(span))
-            return F.struct(
-                end.alias("at"), (grown if keep is None else F.when(keep(i), grown).otherwise(state["spans"])).alias("spans")
+        length = lambda name: lambda i: F.length(F.get(both[name], i))
+        gap, hit = length("gaps"), length("hits")
+        each = F.sequence(F.lit(0), F.size(both["hits"]) - 1)
+        spans = let(running(F.transform(each, lambda i: gap(i) + hit(i)), lambda a, b: a + b), lambda ends: F.transform(
+            each, lambda i: F.struct(
+                (F.get(ends, i) - hit(i)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                F.get(ends, i).alias("end"), F.get(both["hits"], i).alias("token"),
             )
+        ))
+        return spans if keep is None else F.filter(spans, lambda _, i: keep(i))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(both["hits"]) - 1), start, step, lambda s: s["spans"])
-
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,token:string>>")
     hits, gaps = F.col(f"_{kind}_hits"), F.col(f"_{kind}_gaps")
     return F.when(F.size(hits) > 0, let(F.struct(hits.alias("hits"), gaps.alias("gaps")), placed)).otherwise(none)
 
 
+def _without_contained(spans: Column) -> Column:
+    """``spans`` in order, without random tokens that lie within a span of a known form."""
+    known = lambda s: s["rank"] < KINDS.index("random")
+    reach = lambda ordered: running(F.transform(ordered, lambda s: F.when(known(s), s["end"]).otherwise(0)), F.greatest)
+    return let(F.array_sort(spans), lambda ordered: let(
+        reach(ordered), lambda ends: F.filter(ordered, lambda s, i: known(s) | (F.get(ends, i) < s["end"]))
+    ))
+
+
 def _upper_tail(z: Column) -> Column:
     """P(Z > z) of the standard normal distribution, by the logistic approximation."""
     return 1 / (1 + F.exp(0.07056 * z * z * z + 1.5976 * z))
@@ -180,11 +186,14 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
         "secret-candidates",
     )
     cuts = _rejection_steps(tested, rate)
-    looks_random = lambda t: (
-        t["step"] < F.element_at(F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]), t["group"])
-    ) & ~F.exists("base", lambda b: (b["start"] <= t["start"]) & (b["end"] >= t["end"]))
-    random = F.filter("tested", looks_random) if cuts else F.filter("tested", lambda t: F.lit(False))
-    return tested.select("doc_id", F.array_sort(F.concat("base", F.transform(random, plain))).alias("spans"))
+    if not cuts:
+        return tested.select("doc_id", F.col("base").alias("spans"))
+    cut_of = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair])
+    random = F.filter("tested", lambda t: t["step"] < F.element_at(cut_of, t["group"]))
+    return tested.withColumn("random", F.transform(random, plain)).select(
+        "doc_id",
+        F.when(F.size("random") > 0, _without_contained(F.concat("base", "random"))).otherwise(F.col("base")).alias("spans"),
+    )
 
 
 def as_text(spans: Column) -> Column:

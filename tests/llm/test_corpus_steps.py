@@ -4,6 +4,7 @@ import hashlib
 import io
 import os
 import random
+import re
 import string
 
 import numpy as np
@@ -39,6 +40,26 @@ def test_mixture_meets_targets(spark):
     assert all(0 <= r["taken"] <= 2 * r["size"] for r in mixed)
 
 
+def test_mixture_takes_nothing_of_wordless_sources(spark):
+    rows = [(1, "a", "one two three"), (2, "b", None), (3, "b", " "), (4, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("ramp", F.lit("kept"))
+    mixed = mixture.plan_mixture(docs, mixture.count_words(F.col("text"))).collect()
+    assert {r.doc_id: (r.taken, r.target, r.ramp) for r in mixed} == {1: (5, 4.5, "kept"), **{i: (0, 0.0, "kept") for i in (2, 3, 4)}}
+    none = mixture.plan_mixture(docs.where("doc_id > 1"), mixture.count_words(F.col("text")))
+    assert [r.taken for r in none.collect()] == [0, 0, 0]
+
+
+def test_mixture_positions_follow_the_schedule(spark):
+    rows = [(i, "abc"[i % 3], 10) for i in range(3000)]
+    mixed = mixture.plan_mixture(spark.createDataFrame(rows, "doc_id long, source string, words long"), F.col("words"))
+    read = mixed.select("source", F.explode("passes").alias("p")).select("source", "p.position", "p.words").collect()
+    for source, ramp in zip("abc", (-0.5, 0.0, 0.5)):
+        own = [r for r in read if r.source == source]
+        total = sum(r.words for r in own)
+        for t in (0.25, 0.5, 0.75):  # the weight 1 + ramp * (2t - 1), added up to t
+            assert abs(sum(r.words for r in own if r.position < t) / total - (ramp * t * t + (1 - ramp) * t)) < 0.01
+
+
 def test_mixture_of_odd_and_no_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         mixed = mixture.in_training_order(mixture.plan_mixture(docs, mixture.count_words(F.col("text"))))
@@ -70,6 +91,27 @@ def test_random_tokens_of_one_case_are_secrets(spark):
     assert spans == {0: "random:0:48", 1: "random:0:48", 2: "random:0:49", 3: "random:0:51", 4: "", 5: ""}
 
 
+def _known_secrets(text):
+    """Spans of the three known forms by Python's own regular expressions, in the order of the operator."""
+    spans = []
+    for rank, (pattern, group, least) in enumerate((
+        (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24),
+    )):
+        spans += [(m.start(), rank, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    return sorted(spans)
+
+
+def test_known_secrets_equal_a_plain_scan(spark):
+    rng = random.Random(12)
+    made_up = ["password", "Token", "api_key", "apikey", "=", ":", " ", " = ", '"', "é", "AKIA" + "Z9" * 8, "AKIA12", "0af3" * 6, "0af3", "secret", "x9_/Q-", "\n"]  # no real secrets
+    texts = ["".join(rng.choice(made_up) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        assert [tuple(s) for s in r.spans if s["rank"] < 3] == _known_secrets(texts[r.doc_id])
+        random_ones = [s for s in r.spans if s["rank"] == 3]
+        assert not any(b <= s["start"] and s["end"] <= e for s in random_ones for b, _, e in _known_secrets(texts[r.doc_id]))
+
+
 def test_secrets_of_odd_and_no_rows(odd_docs, no_docs):
     assert secret_scan.find_secrets(odd_docs).count() == odd_docs.count()
     assert secret_scan.find_secrets(no_docs).count() == 0
@@ -88,22 +130,35 @@ def test_language_of_odd_and_no_rows(odd_docs, no_docs):
     assert {r.lang_pred for r in language_id.predict(odd_docs, language_id.learn(no_docs)).collect()} == {"und"}
 
 
-def test_fingerprints_know_edited_texts(spark):
-    rng = random.Random(3)
-    rows = [(rng.randrange(10**6), sentence(rng, rng.randint(30, 300))) for _ in range(200)]
-    result = {r.doc_id: r for r in sketches.edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    rows.sort(reverse=True)
-    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
-        cut = len(text) // 3
-        edited = text[: len(text) - cut] + following[:cut]
-        assert result[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert np.mean([r.near_edited for r in result.values()]) > 0.5
-    assert np.mean([r.near_next for r in result.values()]) < 0.05
+def _sketch(text):
+    """The fingerprint's definition, given the hashes of all shingles."""
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
+    return [words[i : i + 5] for i in range(len(words) - 4)] if len(words) >= 5 else [words] if words else []
 
 
-def test_fingerprints_of_odd_and_no_rows(odd_docs, no_docs):
-    assert sketches.edited_likeness(odd_docs).count() == odd_docs.count()
-    assert sketches.edited_likeness(no_docs).count() == 0
+def test_fingerprints_hold_every_hash_below_the_threshold(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, n) for n in (0, 1, 4, 5, 6, 9, 40, 300, 300)] + [None, " a\tb  a b a b a b "]
+    shingles = sorted({tuple(s) for t in texts for s in _sketch(t)})
+    df = spark.createDataFrame([(list(s),) for s in shingles], "s array<string>")
+    hashed = F.when(F.size("s") == 5, F.xxhash64(*[F.get("s", F.lit(i)) for i in range(5)])).otherwise(F.xxhash64("s"))
+    hashes = {tuple(r.s): r.h % 2**64 for r in df.withColumn("h", hashed).collect()}
+    found = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", sketches.fingerprint(F.col("text")).alias("f"))
+    for r in found.collect():
+        kept = {hashes[tuple(s)] for s in _sketch(texts[r.doc_id])}
+        assert r.f == sorted({h >> 30 for h in kept if h < 2**62})
+
+
+def test_merged_fingerprints_are_those_of_all_shingles(spark):
+    rng = random.Random(9)
+    rows = [(sentence(rng, rng.randint(5, 80)), sentence(rng, rng.randint(5, 80))) for _ in range(50)]
+    both = spark.createDataFrame(rows, "a string, b string").select(
+        sketches.fingerprint(F.col("a")).alias("a"), sketches.fingerprint(F.col("b")).alias("b"),
+        sketches.fingerprint(F.concat_ws(" ", "a", "b")).alias("joined"),
+    ).withColumn("merged", sketches.merged(F.col("a"), F.col("b"))).withColumn("part", sketches.containment(F.col("a"), F.col("joined")))
+    for r in both.collect():
+        assert r.merged == sorted({*r.a, *r.b}) and set(r.merged) <= set(r.joined)
+        assert r.part == (1.0 if r.a or not r.joined else 0.0)
 
 
 def test_nearest_vectors(spark):
@@ -155,6 +210,15 @@ def test_archive_without_enough_for_a_dictionary():
     assert headers["WARC-Type"] == "response" and block.endswith(b"x")
 
 
+def test_long_white_space_has_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer, fast = Tokenizer.from_file(path), packing.TokenBytes(open(path, encoding="utf-8").read())
+    for text in (" " * 1_000_000 + "end", "a" + "\n" * 999 + "b", "a\n" * 1000, "x" * 200_000):
+        assert np.frombuffer(fast.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(odd_docs, no_docs):
     from tokenizers import Tokenizer
 
@@ -166,9 +230,13 @@ def test_packing_places_every_token_once(odd_docs, no_docs):
         assert p.offset == used.get(p.sequence_id, 0) and len(p.ids) == 4 * p.length
         used[p.sequence_id] = p.offset + p.length
     assert max(used.values()) <= 1024
-    seven = b"".join(bytes(p.ids) for p in sorted((p for p in pieces if p.doc_id == 7), key=lambda p: p.start))
-    text = odd_docs.where("doc_id = 7").first().text
-    assert np.frombuffer(seven, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    single = {r.doc_id: r.text for r in odd_docs.collect() if r.doc_id not in (None, 3, 5)}
+    for doc_id, text in single.items():
+        own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
+        assert [p.start for p in own] == [sum(p.length for p in own[:i]) for i in range(len(own))]
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert np.frombuffer(b"".join(bytes(p.ids) for p in own), "<u4").tolist() == ids
+        assert {p.doc_tokens for p in own} == {len(ids)}
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
