@@ -25,7 +25,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Takes out lines that repeat earlier ones, three or more together; a document left without text goes."""
-    cleaned = line_windows.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    cleaned = line_windows.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
