@@ -4,7 +4,9 @@ Each job reads the marketplace exports under ``tables_root`` and runs one
 metric for the default run date (the day after the newest order export, or
 the session setting ``servq.run_date``) or, for the history jobs, for every
 day the order export covers (``servq.first_day`` / ``servq.last_day``
-override the range).  The functions in :mod:`servq.operators` and
+override the range).  Jobs that store something keep it under the folder in
+``servq.store_dir``, where their next run finds it and goes on; without that
+setting every run has a new folder.  The functions in :mod:`servq.operators` and
 :mod:`servq.plans` take explicit dates for scheduled runs.
 """
 
@@ -16,7 +18,8 @@ from pyspark.sql import SparkSession
 
 from . import config
 from .operators import delivery, refunds, reviews, search
-from .plans import reports
+from .plans import daily, reports
+from .sinks.workspace import run_folder
 from .sources.files import read_text_tree, script_table
 from .sources.tables import Tables, as_date, default_run_date, export_day_span
 
@@ -51,6 +54,12 @@ def history_span(t: Tables) -> tuple[_dt.date, _dt.date]:
     return (as_date(first) if first else lo), (as_date(last) if last else hi)
 
 
+def _job_folder(spark: SparkSession, name: str) -> str:
+    """Where job ``name`` stores its tables and progress."""
+    kept = spark.conf.get("servq.store_dir", None)
+    return f"{kept.rstrip('/')}/{name}" if kept else run_folder(spark, name)
+
+
 # ---------------------------------------------------------------- refunds
 
 
@@ -120,6 +129,11 @@ def category_refund_counts_job(spark, root):
     return refunds.category_refund_counts(_tables(spark, root))
 
 
+def refund_backlog_by_day_job(spark, root):
+    t = _tables(spark, root)
+    return refunds.refund_backlog_by_day(t, *history_span(t))
+
+
 def refund_report_by_run_job(spark, root):
     """Stored refund rows for the run dates whose stat day is in the history span."""
     t = _tables(spark, root)
@@ -192,6 +206,10 @@ def all_category_counts_by_day_job(spark, root):
     return reviews.category_counts_by_day(t, *history_span(t))
 
 
+def category_review_levels_job(spark, root):
+    return reviews.category_review_levels(_tables(spark, root))
+
+
 def dsr_by_major_by_day_job(spark, root):
     t = _tables(spark, root)
     return reviews.dsr_trend_by_day(t, *history_span(t))
@@ -225,8 +243,6 @@ def first_parcel_scan_job(spark, root):
 
 def parcel_scan_validated_job(spark, root):
     """Stores usable and unusable scans in two tables under the checkpoint folder and returns all of them."""
-    from .sinks.workspace import run_folder
-
     return delivery.store_validated_scans(_tables(spark, root), run_folder(spark, "parcel_scan_validated"))
 
 
@@ -320,34 +336,34 @@ def table_usage_index_job(spark, root):
 
 
 def daily_service_report_job(spark, root):
-    """Daily job for the default run date, storing into a new folder under the checkpoint folder."""
-    from .plans import daily
-    from .sinks.workspace import run_folder
-
+    """Daily job for the default run date: logs every metric and stores the three report rows."""
     t = _tables(spark, root)
-    store = daily.ReportStore(run_folder(spark, "daily_service_report"))
+    store = daily.ReportStore(_job_folder(spark, "service_report"))
     return daily.daily_service_report(t, _run_date(t), store)
 
 
 def report_backfill_job(spark, root):
     """Backfill of every run date the order export covers (the day after each export day)."""
-    from .plans import daily
-    from .sinks.workspace import run_folder
-
     t = _tables(spark, root)
     lo, hi = history_span(t)
     one = _dt.timedelta(days=1)
-    store = daily.ReportStore(run_folder(spark, "report_backfill"))
+    store = daily.ReportStore(_job_folder(spark, "service_report"))
     return daily.report_backfill(t, lo + one, hi + one, store)
 
 
+def report_alerts_job(spark, root):
+    """Alerts for the run date after every export day."""
+    t = _tables(spark, root)
+    lo, hi = history_span(t)
+    one = _dt.timedelta(days=1)
+    return daily.report_alerts(t, lo + one, hi + one)
+
+
 # ---------------------------------------------------------------- streams
 
 
 def _run_stream(spark, start, result, name: str, root: str):
-    from .sinks.workspace import run_folder
-
-    out = run_folder(spark, name)
+    out = _job_folder(spark, name)
     query = start(spark, root, out, available_now=True)
     query.awaitTermination()
     return result(spark, out)

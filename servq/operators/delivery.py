@@ -9,9 +9,9 @@ name equals the order's rewritten carrier name.
 Scale: the scan feed is the largest table and one fake tracking number holds
 a large share of it.  The first scan per (tracking number, carrier code) is a
 ``min``, so Spark aggregates it map-side before the shuffle and the hot key
-collapses to one row per task.  When a cohort is given, the scans are first
-semi-joined to the cohort's tracking numbers so the rest of the feed is never
-shuffled.
+collapses to one row per task.  When a cohort is given, a small filter of its
+tracking numbers drops most other scans where they are read, so the rest of
+the feed is neither reduced nor shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from .. import config
 from ..functions import dates
 from ..functions.expressions import elapsed_seconds, normalize_carrier, within_deadline
 from ..sources.tables import Tables, as_date, day_between
+from .membership import possibly_among
 from .windows import day_spine
 
 
@@ -72,10 +73,13 @@ def first_scans(scans: DataFrame, tz: str = config.DEFAULT_TZ, parcels: DataFram
     Rows whose text is not after the placeholder floor are dropped; a group
     whose remaining times are all malformed keeps a NULL ``first_scan``.
     ``parcels`` (a frame with ``express_id``) restricts the result to those
-    tracking numbers.  It is joined after the aggregation, so each task sends
-    one row per parcel however many scans a tracking number has.
+    tracking numbers.  A filter of them goes over the scans first; the exact
+    join follows the aggregation, so each task sends one row per parcel
+    however many scans a tracking number has.
     """
     t = F.col("express_time")
+    if parcels is not None:
+        scans = possibly_among(scans, parcels, "express_id")
     valid = scans.where(t > F.lit(config.SCAN_TIME_FLOOR))
     first = valid.groupBy("express_id", "express_code").agg(
         F.min(dates.local_text_to_epoch(t, tz)).alias("first_scan")

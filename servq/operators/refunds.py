@@ -25,6 +25,7 @@ count towards and are folded with :mod:`servq.operators.windows`.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ from .. import config
 from ..functions import dates
 from ..functions.expressions import classify_refund, settled_amount
 from ..schemas import MONEY_SUM
-from ..sources.tables import Tables, day_between
+from ..sources.tables import Tables, as_date, day_between
 from .windows import clip_window, day_spine, days_before, interval_deltas, running_totals
 
 WITH_REASON = ("SHIP", "DESC", "QUAL")
@@ -421,3 +422,39 @@ def category_refund_counts(tables: Tables) -> DataFrame:
     return per_line.join(of_line, "mid", "left").groupBy("dt", "catalog1").agg(
         F.sum("refunds").alias("refunds"), F.sum("money").cast(MONEY_SUM).alias("money")
     )
+
+
+PENDING_STATUS = 11
+
+
+def refund_backlog_by_day(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Refund requests opened, closed and still open at the end of each day ``first..last``, with the money at stake.
+
+    Each refund counts once, as its latest export shows it.  It opens on the
+    local day it was requested and, unless pending, closes on the local day it
+    was finished (on its export day without a finish time), never before it
+    opened.  Openings and closings are summed per day; those before ``first``
+    count as one earlier day, and a running total over the days gives the
+    open balance, so no day goes through the refunds again.
+    """
+    latest = tables["refund"].groupBy("rid").agg(
+        F.max(F.struct("dt", "refund_status", "apply_time", "finish_time", "refund_price_apply")).alias("r")
+    ).select("r.*")
+    opened = dates.epoch_to_local_day(F.col("apply_time"), tz)
+    finished = F.when(F.col("finish_time") > 0, dates.epoch_to_local_day(F.col("finish_time"), tz)).otherwise(F.col("dt"))
+    closed = F.when(F.col("refund_status") != PENDING_STATUS, F.greatest(finished, opened))
+    start = as_date(first) - _dt.timedelta(days=1)
+    event = lambda day, sign: F.struct(F.greatest(day, F.lit(start)).alias("stat_date"), F.lit(sign).alias("sign"))
+    events = latest.select("refund_price_apply", F.explode(F.array(event(opened, 1), event(closed, -1))).alias("e"), closed.alias("closed"))
+    per_day = events.where((F.col("e.sign") == 1) | F.col("closed").isNotNull()).groupBy("e.stat_date").agg(
+        F.count_if(F.col("e.sign") == 1).alias("opened"),
+        F.count_if(F.col("e.sign") == -1).alias("closed"),
+        F.sum(F.col("refund_price_apply") * F.col("e.sign")).alias("money"),
+    )
+    so_far = Window.orderBy("stat_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per day of the range
+    days = day_spine(tables.spark, start, last).join(per_day, "stat_date", "left").fillna(0, ["opened", "closed"])
+    return days.select(
+        "stat_date", "opened", "closed",
+        F.sum(F.col("opened") - F.col("closed")).over(so_far).cast("long").alias("open_end"),
+        F.coalesce(F.sum("money").over(so_far), F.lit(0)).cast("decimal(28,2)").alias("open_money"),
+    ).where(F.col("stat_date") > F.lit(start))

@@ -74,6 +74,30 @@ def category_counts_by_day(tables: Tables, first, last) -> DataFrame:
     )
 
 
+def category_review_levels(tables: Tables) -> DataFrame:
+    """Shown and favourable goods reviews per day at every depth of the category tree, all days and categories.
+
+    Depth 0 is the day's total and depth 3 the finest level.  A NULL category
+    at or above a row's ``depth`` is a group of its own (goods without that
+    level); the columns beyond the depth are NULL because they are summed over.
+    Reviews are summed per goods and then per finest category, so the subtotals
+    are taken over a small table.
+    """
+    levels = ["catalog1", "catalog2", "catalog3"]
+    per_goods = _shown(tables["goods_review"]).groupBy("dt", "goods_id").agg(
+        F.count(F.lit(1)).alias("n_all"), F.count_if(F.col("level") >= config.FAVOURABLE_LEVEL).alias("n_fav")
+    )
+    finest = per_goods.join(goods_category_dim(tables).select("goods_id", *levels), "goods_id", "left").groupBy("dt", *levels).agg(
+        F.sum("n_all").alias("n_all"), F.sum("n_fav").alias("n_fav")
+    )
+    sets = [["dt", *levels[:depth]] for depth in range(len(levels) + 1)]
+    return finest.groupingSets(sets, "dt", *levels).agg(
+        (F.lit(len(levels)) - F.bit_count(F.grouping_id())).cast("int").alias("depth"),
+        F.sum("n_all").cast("long").alias("cnt_all"),
+        F.sum("n_fav").cast("long").alias("cnt_favourable"),
+    ).select("dt", "depth", *levels, "cnt_all", "cnt_favourable")
+
+
 def present_groups(df: DataFrame, count_col: str, cap: int | None = None) -> DataFrame:
     """Rows with a positive ``count_col``; with ``cap`` only so many per day, the first by
     catalog1 (code-point order, NULL last)."""

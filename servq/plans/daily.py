@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -117,6 +117,35 @@ def load_metric_log(spark: SparkSession, log_path: str, store: ReportStore | Non
     return published.drop("position")
 
 
+def alerts(values: DataFrame, first, days: int = 7) -> DataFrame:
+    """Published values of run dates from ``first`` on that are missing or far outside the ``days`` run dates before.
+
+    ``values`` has one row (run_date, report, field, value) for every run date,
+    also for the ``days`` before ``first``.  A value is 'missing' when it is
+    NULL, 'high' above twice the largest and 'low' below half the smallest
+    value of those days.  Without any value before there is nothing to compare.
+    """
+    week = Window.partitionBy("report", "field").orderBy("run_date").rowsBetween(-days, -1)
+    alert = (
+        F.when(F.col("value").isNull(), "missing")
+        .when(F.col("value") > 2 * F.col("week_max"), "high")
+        .when(F.col("value") < F.col("week_min") / 2, "low")
+    )
+    return (
+        values.withColumn("week_min", F.min("value").over(week)).withColumn("week_max", F.max("value").over(week))
+        .where((F.col("run_date") >= F.lit(as_date(first))) & F.col("week_max").isNotNull())
+        .withColumn("alert", alert).where("alert is not null")
+        .select("run_date", "report", "field", "alert", "value", "week_min", "week_max")
+    )
+
+
+def report_alerts(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Alerts of run dates ``first..last``; all their values and those of the week before are computed in one pass."""
+    week_before = as_date(first) - _dt.timedelta(days=7)
+    long = reports.metrics_long_by_run(tables, week_before, last, tz)
+    return alerts(published_values_by_run(tables.spark, long, tz), first)
+
+
 def _compute_and_store(tables: Tables, first, last, store: ReportStore, tz: str) -> int:
     """Metrics of run dates ``first..last`` -> log -> stored reports.  Returns the run sequence."""
     spark = tables.spark
@@ -192,9 +221,11 @@ def report_backfill(tables: Tables, first, last, store: ReportStore, tz: str = c
 
 __all__ = [
     "ReportStore",
+    "alerts",
     "daily_service_report",
     "load_metric_log",
     "published_values_by_run",
+    "report_alerts",
     "report_backfill",
     "stored_rows_by_run",
     "wide_reports",
