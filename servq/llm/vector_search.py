@@ -5,11 +5,17 @@ vectors tend to share its cells.  A query also visits the neighbouring cells,
 in the order in which they are likely to hold near vectors, which depends on
 how close its projections lie to the cell's borders.  All vectors found in the
 visited cells are compared exactly.
+
+How many tables, projections and probes it takes depends on the vectors.  The
+nearest vectors of a sample of queries are therefore searched exactly first,
+and the cheapest grid is used that finds enough of them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import combinations, product
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -21,12 +27,20 @@ from pyspark.sql.window import Window
 
 from servq.llm.tables import saved
 from servq.llm.text_hashing import mixed
+from servq.llm.vectors import finite, of_common_length
 
-TABLES = 10
-PROBES = 24
 CELL_WIDTH = 1.0
-#: The number of projections is chosen so that a cell holds about so many vectors.
-CELL_VECTORS = 200
+TABLES = (2, 4, 8, 16)
+#: A cell is visited with at most so many neighbours.
+MOST_CELLS = 256
+#: Queries with known nearest vectors on which grids are tried, and the share of these that a grid has to find.
+SAMPLE_QUERIES = 256
+SAMPLE_VECTORS = 1000
+RECALL = 0.95
+#: Placing a vector or query in a cell costs as much as so many comparisons.
+PLACING = 300
+#: More projections than this would leave fewer than so many vectors in a cell.
+CELL_VECTORS = 50
 _BITS_PER_PROJECTION = 2.0  # entropy of a standard normal variable rounded to the cell width
 #: Cells are searched in blocks of at most so many vectors and queries, to bound a task's memory.
 BLOCK_VECTORS = 8192
@@ -36,50 +50,93 @@ BLOCK_QUERIES = 2048
 class Grid:
     """The random projections of all tables; the same seed and sizes give the same cells."""
 
-    def __init__(self, dimensions: int, projections: int, seed: int = 7):
+    def __init__(self, dimensions: int, projections: int, tables: int, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.projections = projections
-        self.directions = rng.standard_normal((dimensions, TABLES * projections))
-        self.shifts = rng.uniform(0, CELL_WIDTH, TABLES * projections)
-        one = [((i, s),) for i in range(projections) for s in (-1, 1)]
-        two = [((i, s), (j, t)) for i, j in combinations(range(projections), 2) for s, t in product((-1, 1), repeat=2)]
-        self.moves = np.zeros((1 + len(one) + len(two), projections), np.int64)
-        for row, move in enumerate(one + two, start=1):
+        self.projections, self.tables = projections, tables
+        self.directions = rng.standard_normal((tables * projections, dimensions)).T
+        self.shifts = rng.uniform(0, CELL_WIDTH, tables * projections)
+        ways = lambda changes: sum(comb(projections, i) * 2**i for i in range(changes + 1))
+        most = max(c for c in range(1, projections + 1) if c == 1 or ways(c) <= MOST_CELLS)
+        moves = [()] + [
+            tuple(zip(where, steps)) for n in range(1, most + 1)
+            for where in combinations(range(projections), n) for steps in product((-1, 1), repeat=n)
+        ]
+        self.moves = np.zeros((len(moves), projections), np.int64)
+        for row, move in enumerate(moves):
             for i, s in move:
                 self.moves[row, i] = s
 
     def _keys(self, cells: np.ndarray) -> np.ndarray:
         """A 64-bit key for cells (..., table, ..., projection); tables are the second axis."""
-        shape = [1, TABLES] + [1] * (cells.ndim - 3)
-        keys = np.broadcast_to(mixed(np.arange(TABLES, dtype=np.uint64)).reshape(shape), cells.shape[:-1])
+        shape = [1, self.tables] + [1] * (cells.ndim - 3)
+        keys = np.broadcast_to(mixed(np.arange(self.tables, dtype=np.uint64)).reshape(shape), cells.shape[:-1])
         for i in range(self.projections):
             keys = mixed(keys + cells[..., i].astype(np.uint64))
         return keys.view(np.int64)
 
     def keys(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """Keys of each vector's own cell in every table, and of the ``probes`` likeliest next ones."""
+        """Keys (vector, table, probe) of each vector's own cell in every table, and of the ``probes`` likeliest next ones."""
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        at = ((unit @ self.directions + self.shifts) / CELL_WIDTH).reshape(len(vectors), TABLES, self.projections)
+        at = ((unit @ self.directions + self.shifts) / CELL_WIDTH).reshape(len(vectors), self.tables, self.projections)
         cell = np.floor(at)
         if not probes:
-            return self._keys(cell.astype(np.int64))
+            return self._keys(cell.astype(np.int64))[:, :, None]
         below = at - cell
         cost = (below**2) @ (self.moves == -1).T + ((1 - below) ** 2) @ (self.moves == 1).T
-        n = min(probes + 1, len(self.moves))
-        best = np.argsort(cost, axis=2, kind="stable")[:, :, :n]
-        return self._keys(cell.astype(np.int64)[:, :, None, :] + self.moves[best]).reshape(len(vectors), -1)
+        best = np.argsort(cost, axis=2, kind="stable")[:, :, : probes + 1]
+        return self._keys(cell.astype(np.int64)[:, :, None, :] + self.moves[best])
+
+
+@dataclass(frozen=True)
+class Plan:
+    """A grid's sizes, the recall on the sample, and how often a query meets a vector of the table."""
+
+    projections: int
+    tables: int
+    probes: int
+    recall: float
+    met: float
+
+
+def cheapest_plan(queries: np.ndarray, nearest: np.ndarray, others: np.ndarray, n_vectors: int, n_queries: int) -> Plan:
+    """The plan with the least work that finds ``RECALL`` of the pairs (queries[i], nearest[i]).
+
+    ``others`` is a sample of all vectors, which tells how many a query meets.
+    Where no grid finds enough, the one that finds most is taken.
+    """
+    def visits(asked: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """(pair, table): at which probe the query's cells include the vector's, or a number beyond all."""
+        hits = asked == there
+        return np.where(hits.any(2), hits.argmax(2), MOST_CELLS + 1)
+
+    plans = []
+    asked = slice(0, None, max(1, len(queries) // 64))
+    most = max(1, int(np.log2(max(2, n_vectors / CELL_VECTORS)) / _BITS_PER_PROJECTION))
+    for projections in range(1, most + 1):
+        grid = Grid(queries.shape[1], projections, max(TABLES))
+        cells = grid.keys(queries, MOST_CELLS)
+        near = visits(cells, grid.keys(nearest, 0))
+        own = grid.keys(others, 0)
+        far = np.stack([visits(c[None], own) for c in cells[asked]])
+        for tables in TABLES:
+            found_at = np.sort(near[:, :tables].min(1))
+            probes = int(min(found_at[int(np.ceil(RECALL * len(found_at))) - 1], cells.shape[2] - 1))
+            met = float((far[:, :, :tables] <= probes).sum(2).mean())
+            plans.append(Plan(projections, tables, probes, float((found_at <= probes).mean()), met))
+    work = lambda p: p.met * n_queries * n_vectors + PLACING * p.tables * (n_vectors + n_queries * (p.probes + 1))
+    return min(plans, key=lambda p: (-min(p.recall, RECALL), work(p)))
 
 
 def _usable(vector: Column) -> Column:
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def _cells(vectors: DataFrame, grid: Grid, probes: int) -> DataFrame:
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def keys(batch: pd.Series) -> pd.Series:
         parts = [batch.iloc[i : i + 1000] for i in range(0, len(batch), 1000)]
-        return pd.Series([k for p in parts for k in grid.keys(np.stack(p.to_list()).astype(float), probes)], batch.index, dtype=object)
+        found = [grid.keys(np.stack(p.to_list()).astype(float), probes).reshape(len(p), -1) for p in parts]
+        return pd.Series([k for keys in found for k in keys], batch.index, dtype=object)
 
     return vectors.withColumn("cell", F.explode(F.array_distinct(keys("vector"))))
 
@@ -139,20 +196,38 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _measured_plan(rows: DataFrame, vectors: DataFrame, queries: DataFrame, n: int, n_queries: int, k: int) -> Plan:
+    """The cheapest plan for a sample of the queries, whose nearest vectors are searched exactly."""
+    sample = saved(queries.orderBy(F.xxhash64("query_id"), "query_id").limit(SAMPLE_QUERIES), "sample-queries")
+    exact = _ranked(_search(_in_one_cell(vectors), _in_one_cell(sample), k), k).select("query_id", "vec_id")
+    pairs = rows.join(F.broadcast(exact), "vec_id").join(sample.withColumnRenamed("vector", "asked"), "query_id")
+    found = pairs.select("query_id", "vec_id", "asked", "vector").distinct().orderBy("query_id", "vec_id").collect()
+    others = vectors.orderBy(F.xxhash64("ids")).limit(SAMPLE_VECTORS).collect()
+    matrix = lambda values: np.array(list(values), float)
+    return cheapest_plan(
+        matrix(r["asked"] for r in found), matrix(r["vector"] for r in found), matrix(r["vector"] for r in others), n, n_queries
+    )
+
+
+def _in_one_cell(df: DataFrame) -> DataFrame:
+    return df.withColumn("cell", F.lit(0).cast("long"))
+
+
 def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``embeddings`` (vec_id, embedding) nearest to each row for which ``is_query`` holds.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine in double
     precision; ties go to the smaller vec_id.  Rows without an id and vectors
-    that are null, zero or hold null or non-finite components take no part.
-    Of equal vectors only the ``k + 1`` with the smallest ids can be among a
-    query's nearest, so the others are not searched.  A query whose cells hold
-    fewer than ``k`` others is compared with all vectors, in blocks.
-    All vectors have the same length; other columns are not used.
+    that are null, zero, hold null or non-finite components or have another
+    length than most take no part.  Of equal vectors only the ``k + 1`` with
+    the smallest ids can be among a query's nearest, so the others are not
+    searched.  A query whose cells hold fewer than ``k`` others is compared
+    with all vectors, in blocks.  Other columns are not used.
     """
     rows = embeddings.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), is_query.alias("asks")
     )
+    rows, dimensions = of_common_length(rows)
     first = Window.partitionBy("vector").orderBy("vec_id")
     vectors = saved(
         rows.select("vec_id", "vector").distinct()
@@ -160,16 +235,14 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 5) -> Data
         .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")),
         "vectors",
     )
-    n, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    queries = rows.where("asks").groupBy(F.col("vec_id").alias("query_id")).agg(F.first("vector").alias("vector"))
-    if not n:
-        return _ranked(queries.select("query_id", F.lit(0).cast("long").alias("vec_id"), F.lit(0.0).alias("score")), k).select(
-            "query_id", "rank", "vec_id", "score"
-        )
-    grid = Grid(dimensions, max(1, round(np.log2(max(1, n / CELL_VECTORS)) / _BITS_PER_PROJECTION)))
-    near = saved(_ranked(_search(_cells(vectors, grid, 0), _cells(queries, grid, PROBES), k), k), "nearest")
+    queries = saved(rows.where("asks").groupBy(F.col("vec_id").alias("query_id")).agg(F.first("vector").alias("vector")), "queries")
+    n, n_queries = vectors.agg(F.sum(F.size("ids"))).first()[0] or 0, queries.count()
+    if n < 2 or not n_queries:
+        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    plan = _measured_plan(rows, vectors, queries, n, n_queries, k)
+    grid = Grid(dimensions, plan.projections, plan.tables)
+    near = saved(_ranked(_search(_cells(vectors, grid, 0), _cells(queries, grid, plan.probes), k), k), "nearest")
     few = queries.join(near.where(F.col("rank") == k).select("query_id"), "query_id", "left_anti")
-    everywhere = lambda df: df.withColumn("cell", F.lit(0).cast("long"))
-    rest = _ranked(_search(everywhere(vectors), everywhere(few), k), k)
+    rest = _ranked(_search(_in_one_cell(vectors), _in_one_cell(few), k), k)
     done = near.join(near.where(F.col("rank") == k).select("query_id"), "query_id", "left_semi")
     return done.unionByName(rest).select("query_id", "rank", "vec_id", "score")

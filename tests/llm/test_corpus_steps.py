@@ -166,7 +166,7 @@ def test_nearest_vectors(spark):
     vectors = rng.standard_normal((600, 16)).astype(np.float32)
     vectors[100:200] = vectors[100]  # many copies
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(1000, None), (1050, [0.0] * 16), (1100, [float("nan")] * 16), (1150, [None] * 16), (None, vectors[3].tolist()), rows[50]]
+    odd = [(1000, None), (1050, [0.0] * 16), (1100, [float("nan")] * 16), (1150, [None] * 16), (1200, [1.0] * 15), (None, vectors[3].tolist()), rows[50]]
     found = vector_search.nearest_vectors(
         spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0
     ).collect()
@@ -181,6 +181,36 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 60 and len(found) == 60
 
 
+def _recall(vectors, plan, queries):
+    """Share of the five nearest vectors that a plan's cells hold."""
+    grid = vector_search.Grid(vectors.shape[1], plan.projections, plan.tables)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    own, hits = grid.keys(vectors, 0)[:, :, 0], 0
+    for q in queries:
+        scores = unit @ unit[q]
+        scores[q] = -2
+        best = np.argpartition(scores, -5)[-5:]
+        visited = grid.keys(vectors[q : q + 1], plan.probes)[0]
+        hits += sum(any(own[b, t] in visited[t] for t in range(plan.tables)) for b in best)
+    return hits / (5 * len(queries))
+
+
+@pytest.mark.parametrize("clusters, most_met", [(2000, 0.2), (0, 20)])
+def test_measured_plans_reach_their_recall(clusters, most_met):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((20_000, 32))
+    if clusters:
+        vectors = rng.standard_normal((clusters, 32))[np.arange(20_000) % clusters] + 0.2 * vectors
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = np.repeat(np.arange(200), 5)
+    scores = unit[:200] @ unit.T
+    scores[np.arange(200), np.arange(200)] = -2
+    nearest = np.argpartition(scores, -5, axis=1)[:, -5:].ravel()
+    plan = vector_search.cheapest_plan(vectors[asked], vectors[nearest], vectors[-1000:], 20_000, 400)
+    assert plan.met < most_met
+    assert _recall(vectors, plan, range(1000, 1200)) >= 0.9
+
+
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_nearest_of_few_vectors(spark, n):
     rows = [(i, [1.0, float(i)]) for i in range(n)]
