@@ -212,7 +212,7 @@ def _repeated_anchors(docs: DataFrame, shares: int) -> DataFrame:
         repeats[sent[1:][same]] = True
         repeats[sent[:-1][same]] = True
         firsts = np.flatnonzero(np.append(True, ~same)[: len(sent)])
-        times = np.add.reduceat(np.exp2(state[sent] >> 2), firsts) if len(sent) else np.zeros(0)
+        times = np.add.reduceat(np.exp2((state[sent] >> 2).astype(float)), firsts) if len(sent) else np.zeros(0)
         hot = anchor[sent[firsts[times * MIN_BYTES >= hot_bytes]]].view(np.int64)
         n = int(repeats.sum())
         return pa.table({
