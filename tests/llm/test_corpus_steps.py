@@ -1,6 +1,5 @@
 """Mixing, secrets, language, fingerprints, vectors, archives, packing and the whole pipeline."""
 
-import hashlib
 import io
 import os
 import random
