@@ -18,7 +18,9 @@ from pyspark.sql import SparkSession
 
 from . import config
 from .operators import delivery, refunds, reviews, search
+from .operators.order_facts import order_facts
 from .plans import daily, reports
+from .sinks.bucketed_table import replace_bucketed
 from .sinks.workspace import run_folder
 from .sources.files import read_text_tree, script_table
 from .sources.tables import Tables, as_date, default_run_date, export_day_span
@@ -275,6 +277,11 @@ def delivery_metrics_by_carrier_job(spark, root):
     return delivery.delivery_metrics_by_carrier(t, *history_span(t))
 
 
+def suspect_shipments_job(spark, root):
+    t = _tables(spark, root)
+    return delivery.suspect_shipments(t, *history_span(t))
+
+
 def delivery_report_job(spark, root):
     t = _tables(spark, root)
     return reports.delivery_report(t, _run_date(t))
@@ -351,6 +358,11 @@ def report_backfill_job(spark, root):
     return daily.report_backfill(t, lo + one, hi + one, store)
 
 
+def order_facts_job(spark, root):
+    """Stores one row per order as the table ``order_facts`` of the session's catalog, in place of an earlier run's."""
+    return replace_bucketed(order_facts(_tables(spark, root)), "order_facts", _job_folder(spark, "order_facts"), "order_id")
+
+
 def report_alerts_job(spark, root):
     """Alerts for the run date after every export day."""
     t = _tables(spark, root)

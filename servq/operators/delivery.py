@@ -25,6 +25,7 @@ from .. import config
 from ..functions import dates
 from ..functions.expressions import elapsed_seconds, normalize_carrier, within_deadline
 from ..sources.tables import Tables, as_date, day_between
+from .hot_keys import spread_join
 from .membership import possibly_among
 from .windows import day_spine
 
@@ -130,14 +131,14 @@ def delivery_cohort_rows(tables: Tables, first, last, tz: str = config.DEFAULT_T
     scans = named_first_scans(tables, tz, parcels=cohort)
     key = (cohort["express_id"] == scans["express_id"]) & (cohort["carrier_name"] == scans["scan_carrier"])
     return cohort.join(scans, key, "left").select(
-        cohort["stat_date"], cohort["order_id"], cohort["pay_time"], cohort["send_time"],
+        cohort["stat_date"], cohort["shop_id"], cohort["order_id"], cohort["pay_time"], cohort["send_time"],
         cohort["express_id"], cohort["carrier_name"], scans["first_scan"],
     )
 
 
 def delivery_cohort(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     s = dates.report_dates(run_date, tz).d4
-    return delivery_cohort_rows(tables, s, s, tz).drop("stat_date")
+    return delivery_cohort_rows(tables, s, s, tz).drop("stat_date", "shop_id")
 
 
 def _refund_gaps(tables: Tables, first, last) -> DataFrame:
@@ -244,6 +245,37 @@ def delivery_delay(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> Dat
     return delivery_day_metrics(tables, s, s, tz).select(*config.DELAY_FIELDS)
 
 
+def shared_numbers(orders: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The tracking numbers of ``parcels`` that more than one shop typed on ``orders``: ``express_id``.
+
+    The smallest and largest shop of a number tell whether it is shared, so
+    no task holds the list of its shops.
+    """
+    typed = possibly_among(orders.where(F.col("express_id") != ""), parcels, "express_id")
+    shops = typed.groupBy("express_id").agg(F.min("shop_id").alias("low"), F.max("shop_id").alias("high"))
+    return shops.where(F.col("low") != F.col("high")).select("express_id")
+
+
+def suspect_shipments(tables: Tables, first, last, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """Orders paid on ``first..last`` whose shipment looks faked, one row per order and problem.
+
+    ``no_scan``: dispatched, but no carrier of that name scanned the parcel.
+    ``early_scan``: scanned no later than it was dispatched.  ``shared_number``: other shops
+    use the same tracking number.  The first two are the orders counted by the
+    delivery delay metrics.  A number can be on a large share of all orders,
+    so its orders are spread over many tasks when they are looked up.
+    """
+    rows = delivery_cohort_rows(tables, first, last, tz)
+    shared = shared_numbers(tables["sales_order"], cohort_orders(tables, first, last, tz)).withColumn("is_shared", F.lit(True))
+    rows = spread_join(rows, shared, ["express_id"], "order_id", "left")
+    problems = F.array_compact(F.array(
+        F.when((F.col("send_time") > F.col("pay_time")) & F.col("first_scan").isNull(), "no_scan"),
+        F.when(F.col("first_scan") <= F.col("send_time"), "early_scan"),
+        F.when(F.col("is_shared"), "shared_number"),
+    ))
+    return rows.select("stat_date", "shop_id", "order_id", F.explode(problems).alias("problem")).distinct()
+
+
 def order_ship_elapsed(tables: Tables, deadline: int = config.SHIP_DEADLINE_SECONDS) -> DataFrame:
     """Per order row: seconds and days from payment to dispatch and whether the deadline was met."""
     secs = elapsed_seconds("pay_time", "send_time")
