@@ -17,8 +17,10 @@ import datetime as _dt
 from pyspark.sql import SparkSession
 
 from . import config
-from .operators import delivery, refunds, reviews, search
+from .operators import carriers, delivery, refunds, reviews, search, sellers
+from .operators.goods_quality import goods_quality_record
 from .operators.order_facts import order_facts
+from .operators.refund_development import refund_development
 from .plans import daily, reports
 from .sinks.bucketed_table import replace_bucketed
 from .sinks.workspace import run_folder
@@ -127,6 +129,16 @@ def shop_refund_rate_90day_job(spark, root):
     return refunds.shop_refund_rate_90day(t, _run_date(t))
 
 
+def refund_development_job(spark, root):
+    t = _tables(spark, root)
+    return refund_development(t, _run_date(t))
+
+
+def goods_quality_record_job(spark, root):
+    t = _tables(spark, root)
+    return goods_quality_record(t, _run_date(t))
+
+
 def category_refund_counts_job(spark, root):
     return refunds.category_refund_counts(_tables(spark, root))
 
@@ -282,6 +294,24 @@ def suspect_shipments_job(spark, root):
     return delivery.suspect_shipments(t, *history_span(t))
 
 
+def carrier_transit_job(spark, root):
+    return carriers.carrier_transit(_tables(spark, root))
+
+
+def carrier_rule_gaps_job(spark, root):
+    return carriers.carrier_rule_gaps(_tables(spark, root))
+
+
+def dispatch_worklist_job(spark, root):
+    t = _tables(spark, root)
+    return sellers.dispatch_worklist(t, _run_date(t))
+
+
+def seller_scorecard_job(spark, root):
+    t = _tables(spark, root)
+    return sellers.seller_scorecard(t, _run_date(t))
+
+
 def delivery_report_job(spark, root):
     t = _tables(spark, root)
     return reports.delivery_report(t, _run_date(t))

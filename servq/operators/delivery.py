@@ -46,12 +46,17 @@ def scan_problem(text, tz: str = config.DEFAULT_TZ) -> F.Column:
     )
 
 
+def scan_epoch(text, tz: str = config.DEFAULT_TZ) -> F.Column:
+    """Epoch second of a scan time; NULL unless it is a valid local time after the placeholder floor."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t > F.lit(config.SCAN_TIME_FLOOR), dates.local_text_to_epoch(t, tz))
+
+
 def validated_scans(scans: DataFrame, tz: str = config.DEFAULT_TZ) -> DataFrame:
     """Every scan row with ``scan_epoch`` (NULL unless a valid local time after the floor)
     and ``problem``."""
     t = F.col("express_time")
-    epoch = F.when(t > F.lit(config.SCAN_TIME_FLOOR), dates.local_text_to_epoch(t, tz))
-    return scans.select("express_id", "express_code", "express_time", epoch.alias("scan_epoch"),
+    return scans.select("express_id", "express_code", "express_time", scan_epoch(t, tz).alias("scan_epoch"),
                         scan_problem(t, tz).alias("problem"))
 
 

@@ -27,8 +27,9 @@ from __future__ import annotations
 
 import datetime as _dt
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -364,6 +365,23 @@ def refund_rate_90day_by_day(tables: Tables, first, last, tz: str = config.DEFAU
     )
 
 
+class NinetyDays(NamedTuple):
+    """Filters of the rows that count towards the 90-day metrics of one stat day."""
+
+    paid: Column  # on sales_order
+    items: Column  # on order_item
+    refunds: Column  # on refund
+
+
+def ninety_day_rows(stat_day, tz: str = config.DEFAULT_TZ) -> NinetyDays:
+    start = days_before(stat_day, config.REFUND_WINDOW_DAYS - 1)
+    exported = day_between("dt", days_before(stat_day, config.ORDER_WINDOW_DAYS - 1), stat_day)
+    return NinetyDays(
+        exported & dates.epoch_on_days("pay_time", start, stat_day, tz), exported,
+        day_between("dt", start, stat_day) & (F.col("refund_status") == config.REFUND_SUCCESS_STATUS),
+    )
+
+
 def shop_refund_rate_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ) -> DataFrame:
     """Per seller, items refunded over items sold in the 90 days before ``run_date``.
 
@@ -371,17 +389,11 @@ def shop_refund_rate_90day(tables: Tables, run_date, tz: str = config.DEFAULT_TZ
     together.  Items and refunds are summed per order before they meet the
     orders, so a large shop's rows are spread by order until the last sum.
     """
-    s = dates.report_dates(run_date, tz).d1
-    refund_days = day_between("dt", days_before(s, config.REFUND_WINDOW_DAYS - 1), s)
-    order_days = day_between("dt", days_before(s, config.ORDER_WINDOW_DAYS - 1), s)
-    paid = (
-        tables["sales_order"]
-        .where(order_days & dates.epoch_on_days("pay_time", days_before(s, config.REFUND_WINDOW_DAYS - 1), s, tz))
-        .groupBy("order_id", "shop_id").agg(F.count(F.lit(1)).alias("n_paid"))
-    )
-    items = tables["order_item"].where(order_days)
+    window = ninety_day_rows(dates.report_dates(run_date, tz).d1, tz)
+    paid = tables["sales_order"].where(window.paid).groupBy("order_id", "shop_id").agg(F.count(F.lit(1)).alias("n_paid"))
+    items = tables["order_item"].where(window.items)
     sold = items.groupBy("order_id").agg(F.sum("amount").alias("sold"))
-    refund = tables["refund"].where(refund_days & (F.col("refund_status") == config.REFUND_SUCCESS_STATUS))
+    refund = tables["refund"].where(window.refunds)
     quantity = F.col("weight") * F.col("item_qty")
     refunded = (
         classify_refunds(refund, tables["refund_exemption"])

@@ -203,6 +203,15 @@ def dsr_by_major_by_day(tables: Tables, first, last) -> DataFrame:
     return out.select("stat_date", "mayjor", decode_major("mayjor").alias("major"), *config.DSR_SCORES, "avg_dsr")
 
 
+def _ratings_of(reviews: DataFrame, *keys) -> DataFrame:
+    """Rated reviews, mean scores and composite per ``keys``."""
+    aggs = [F.count(F.lit(1)).alias("rated_reviews")]
+    for s in config.DSR_SCORES:
+        pos = F.when(F.col(s) > 0, F.col(s).cast("long"))
+        aggs.append(F.when(F.count(pos) > 0, F.sum(pos).cast("double") / F.count(pos)).alias(s))
+    return _with_composite(reviews.groupBy(*keys).agg(*aggs))
+
+
 def dsr_by_shop_by_day(tables: Tables, first, last) -> DataFrame:
     """Seller ratings per (stat day, shop): rated reviews, mean scores and composite.
 
@@ -210,14 +219,13 @@ def dsr_by_shop_by_day(tables: Tables, first, last) -> DataFrame:
     map-side per (day, shop), so the one very large shop costs no more than
     any other group; reviews without a shop form the NULL group.
     """
-    aggs = [F.count(F.lit(1)).alias("rated_reviews")]
-    for s in config.DSR_SCORES:
-        pos = F.when(F.col(s) > 0, F.col(s).cast("long"))
-        aggs.append(F.when(F.count(pos) > 0, F.sum(pos).cast("double") / F.count(pos)).alias(s))
-    per_shop = _rated_reviews(tables, first, last).groupBy(F.col("dt").alias("stat_date"), "shop_id").agg(*aggs)
-    return _with_composite(per_shop).select(
-        "stat_date", "shop_id", "rated_reviews", *config.DSR_SCORES, "avg_dsr"
-    )
+    per_shop = _ratings_of(_rated_reviews(tables, first, last), F.col("dt").alias("stat_date"), "shop_id")
+    return per_shop.select("stat_date", "shop_id", "rated_reviews", *config.DSR_SCORES, "avg_dsr")
+
+
+def shop_ratings(tables: Tables, first, last) -> DataFrame:
+    """Seller ratings per shop over all reviews exported on ``first..last``."""
+    return _ratings_of(_rated_reviews(tables, first, last), "shop_id")
 
 
 def dsr_by_major(tables: Tables, run_date) -> DataFrame:
