@@ -50,72 +50,90 @@ def common_prefix_classes(text: np.ndarray, min_bytes: int = MIN_BYTES) -> tuple
     ``min_bytes`` and is arbitrary beyond.
     """
     n = len(text)
-    order, shared = _sorted_suffixes(text, min_bytes), np.zeros(n, bool)
-    last = text[order - 1]  # the transform: what precedes each suffix
-    # Backward extension by a character maps positions to positions, in order for each character.
-    extended = np.empty(n, np.int64)
-    extended[np.argsort(last, kind="stable")] = np.arange(n)
-    open_ends = np.ones(n + 1, bool)  # ends of intervals whose common prefix with what follows is not known yet
-    open_ends[n] = False
-    begins, ends = np.array([0]), np.array([n])
-    label = np.zeros(n + 1, np.int32)
-    for _ in range(min_bytes):
-        sizes = ends - begins
-        inside = np.repeat(begins - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-        to, of = extended[inside], np.repeat(np.arange(1, len(begins) + 1), sizes)
-        if len(to) * 16 > n:
-            label[to] = of
-            to = np.flatnonzero(label)
-            of = label[to]
-            label[to] = 0
-        else:
-            by = np.argsort(to)
-            to, of = to[by], of[by]
+    beginning = _first_eight(text)
+    order, shared = _sorted_suffixes(beginning, min_bytes), np.zeros(n, bool)
+    # Backward extension by a character maps positions to positions, in order for each character.  The transform,
+    # text[order - 1], is what precedes each suffix; ``source`` is the position that each one is the extension of.
+    source = np.argsort(text[order - 1], kind="stable").astype(np.int32)
+    extended = np.empty(n, np.int32)
+    extended[source] = np.arange(n, dtype=np.int32)
+    initial = text[order]
+    other_initial = np.ones(n + 1, bool)
+    other_initial[1:n] = initial[1:] != initial[:-1]
+    # The first intervals are those of up to eight characters, which the sort has compared at once.
+    depth = min(8, min_bytes)
+    beginning = beginning[order] >> np.uint64(8 * (8 - depth))
+    open_ends = np.zeros(n + 1, bool)  # ends of intervals whose common prefix with what follows is not known yet
+    open_ends[1:n] = beginning[1:] == beginning[:-1]
+    begins, ends = np.flatnonzero(~open_ends[:n]), np.flatnonzero(~open_ends)[1:]
+    beginning >>= np.uint64(8)
+    newest = beginning[ends[:-1]] == beginning[ends[:-1] - 1]  # all but the last character in common
+    begins, ends = begins[:-1][newest], ends[:-1][newest]
+    for _ in range(min_bytes - depth):
+        if not len(ends):
+            break
         # A new interval is a run of neighbours from one interval and by one character.
-        first = np.ones(len(to), bool)
-        first[1:] = (np.diff(to) != 1) | (np.diff(of) != 0) | (text[order[to[1:]]] != text[order[to[:-1]]])
-        begins = to[first]
-        ends = to[np.append(np.flatnonzero(first)[1:], len(to)) - 1] + 1 if len(to) else begins
+        sizes, number = ends - begins, np.arange(1, len(begins) + 1, dtype=np.int32)
+        if sizes.sum() * 8 > n:  # most positions take part: each looks up the interval it comes from, 0 for none
+            of = np.zeros(2 * len(begins) + 1, np.int32)
+            of[1::2] = number
+            of = np.repeat(of, np.diff(np.stack([begins, ends], 1).ravel(), prepend=0, append=n))[source]
+            first = other_initial.copy()
+            first[1:n] |= of[1:] != of[:-1]
+            cuts = np.flatnonzero(first)
+            some = of[cuts[:-1]] > 0
+            begins, ends = cuts[:-1][some], cuts[1:][some]
+        else:
+            inside = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            both = np.sort(extended[inside].astype(np.int64) << 32 | np.repeat(number, sizes))
+            to, of = both >> 32, both.astype(np.int32)
+            first = other_initial[to]
+            first[:1] = True
+            first[1:] |= (np.diff(to) != 1) | (of[1:] != of[:-1])
+            begins, ends = to[first], to[np.append(first[1:], True)] + 1
         new = open_ends[ends]
         begins, ends = begins[new], ends[new]
-        if not len(ends):
-            break
         open_ends[ends] = False
     shared[1:] = open_ends[1:n]
     return order, shared
 
 
-def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffix starts ordered by at least ``depth`` characters (less at the end): ranks of doubled length, ties only."""
-    n = len(text)
-    padded = np.concatenate([text.astype(np.uint64), np.zeros(8, np.uint64)])
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = (key << np.uint64(8)) | padded[k : n + k]
-    order = np.argsort(key)
-    rank = np.empty(n + 1, np.int64)
-    rank[n] = -1
+def _first_eight(text: np.ndarray) -> np.ndarray:
+    """The first eight characters of every suffix as one number, with zeros after the end."""
+    key = np.append(text, np.zeros(7, np.uint8)).astype(np.uint64)
+    for k in (1, 2, 4):
+        key = key[:-k] << np.uint64(8 * k) | key[k:]
+    return key
+
+
+def _sorted_suffixes(beginning: np.ndarray, depth: int) -> np.ndarray:
+    """Suffix starts ordered by at least ``depth`` characters (less at the end): ranks of doubled length, ties only.
+
+    ``beginning`` has the first eight characters of every suffix.
+    """
+    n = len(beginning)
+    order = np.argsort(beginning).astype(np.int32)
+    key = beginning[order]
+    rank = np.zeros(n + 1, np.uint32)  # from 1; the empty suffix comes first
     new = np.ones(n, bool)
-    new[1:] = key[order[1:]] != key[order[:-1]]
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    new[1:] = key[1:] != key[:-1]
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(1, n + 1), 0))
     length = 8
     while length < depth:
-        tied = np.zeros(n, bool)
-        tied[1:] = ~new[1:]
-        tied[:-1] |= ~new[1:]
+        tied = ~new
+        tied[:-1] |= tied[1:]
         at = np.flatnonzero(tied)
         if not len(at):
             break
         suffix = order[at]
-        then = rank[np.minimum(suffix + length, n)]
-        group = rank[suffix]
-        by = np.lexsort((then, group))
-        order[at] = suffix[by]
-        group, then = group[by], then[by]
+        # Both ranks in one number, which sorts several times faster than two columns.
+        key = rank[suffix].astype(np.uint64) << np.uint64(32) | rank[np.minimum(suffix + length, n)]
+        by = np.argsort(key)
+        suffix, key = suffix[by], key[by]
         differs = np.ones(len(at), bool)
-        differs[1:] = (group[1:] != group[:-1]) | (then[1:] != then[:-1])
-        new[at] = differs
-        rank[order[at]] = np.maximum.accumulate(np.where(differs, at, 0))
+        differs[1:] = key[1:] != key[:-1]
+        order[at], new[at] = suffix, differs
+        rank[suffix] = np.maximum.accumulate(np.where(differs, at + 1, 0))
         length *= 2
     return order
 

@@ -1,6 +1,7 @@
 """Repeated strings, repeated lines and near copies, against brute force on small corpora."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,34 @@ def test_common_prefixes_equal_sorted_suffixes():
             assert same == (a == b and len(a) == 5)
 
 
+def test_long_common_prefixes_equal_sorted_suffixes():
+    rng = np.random.default_rng(3)
+    for length in (1, 8, 9, 12, 30):
+        for n in range(2, 120, 3):
+            half = rng.integers(1, 3, n)
+            text = np.concatenate([half, half, [0]]).astype(np.uint8)
+            order, shared = repeated_strings.common_prefix_classes(text, length)
+            data = text.tobytes()
+            for before, here, same in zip(order, order[1:], shared[1:]):
+                a, b = data[before : before + length], data[here : here + length]
+                assert same == (a == b and len(a) == length)
+
+
+def test_common_prefixes_take_few_sorts_worth_of_time():
+    rng = random.Random(5)
+    text = " ".join(sentence(rng, 12) for _ in range(2500))[:150_000] * 2
+    text = np.append(np.frombuffer(text.encode(), np.uint8), 0).astype(np.uint8)
+    numbers = np.random.default_rng(5).permutation(len(text))
+
+    def seconds(work):
+        begin = time.process_time()
+        work()
+        return time.process_time() - begin
+
+    sort = min(seconds(lambda: np.sort(numbers, kind="stable")) for _ in range(5))
+    assert min(seconds(lambda: repeated_strings.common_prefix_classes(text)) for _ in range(5)) < 11 * sort
+
+
 def test_repeated_strings_of_odd_and_no_rows(odd_docs, no_docs):
     rows = repeated_strings.without_repeated_strings(odd_docs).collect()
     assert len(rows) == odd_docs.count()
